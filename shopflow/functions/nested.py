@@ -41,9 +41,11 @@ def join_longs(values: Column, sep: str = ",") -> Column:
 
 
 def repeat_position(values: Column) -> Column:
-    """1-based position of the first element equal to the first one, searching from position 2; 0 when none."""
+    """1-based position of the first element equal to the first one, searching from position 2; 0 when none.
+
+    Null for a null list.
+    """
     rest = F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0)))
     pos = F.array_position(rest, F.get(values, 0))
-    return F.when(F.size(values) == 0, F.lit(0)).otherwise(
-        F.when(pos > 0, pos + 1).otherwise(F.lit(0))
-    ).cast("int")
+    found = F.when(pos > 0, pos + 1).otherwise(F.lit(0))
+    return F.when(values.isNull(), F.lit(None)).when(F.size(values) == 0, F.lit(0)).otherwise(found).cast("int")

@@ -66,5 +66,11 @@ def fresh_name(prefix: str) -> str:
 
 
 def database_location(spark: SparkSession, database: str) -> str:
-    """Stable location for a named database under the shared root (the same for every run)."""
-    return f"{shared_root(spark)}/shopflow/warehouse/{database}.db"
+    """Location for a named database under the shared root, stable for the life of the application.
+
+    It is only used when the database does not exist yet.  A session catalog that forgets its
+    databases when the application ends (the in-memory catalog) gets a new location in the
+    next application, so old table folders never block new managed tables.
+    """
+    app = spark.sparkContext.applicationId
+    return f"{shared_root(spark)}/shopflow/warehouse/{app}/{database}.db"
