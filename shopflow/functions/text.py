@@ -32,14 +32,18 @@ def words(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Upper-case each letter that starts the text or follows a non-letter; lower-case other letters.
 
-    The text is cut before every letter that follows a non-letter; each piece then starts
-    with its only word-initial letter.
+    The text is cut into alternating runs of letters and non-letters; a letter run gets its
+    first letter upper-cased and the rest lower-cased, and non-letter runs are kept as they are
+    (so numerals with case forms, such as Roman numerals, stay unchanged).
     """
-    pieces = F.split(text, r"(?<=\P{L})(?=\p{L})", -1)
-    return F.array_join(
-        F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))),
-        "",
+    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
+    styled = F.transform(
+        runs,
+        lambda r: F.when(
+            r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
+        ).otherwise(r),
     )
+    return F.array_join(styled, "")
 
 
 def strip_chars(text: Column, chars: str = DEFAULT_STRIP_SET) -> Column:

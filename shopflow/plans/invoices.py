@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.dates import iso_week, parse_invoice_day, parse_invoice_timestamp
-from shopflow.functions.money import cents_to_amount, line_amount
+from shopflow.functions.money import cents_to_amount, line_amount, line_cents
 from shopflow.operators.aggregates import invoice_totals, value_by_group, weekly_sales
 from shopflow.operators.joins import enrich
 from shopflow.operators.windows import dense_rank_desc, moving_sum, numbered, top_by_max, top_ranked
@@ -121,22 +121,35 @@ def weekly_sales_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-WEEKLY_INVOICES_APPROX_RSD = 0.02
+# log2 of the HyperLogLog sketch's bucket count: 2^12 buckets, about 1.6% relative standard error
+# for large counts; small counts are kept as exact hash lists inside the sketch.
+SKETCH_LG_K = 12
+
+
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct non-null text values (Apache DataSketches HLL, mergeable across tasks).
+
+    Values are prefixed with one fixed character before hashing, which keeps them distinct and
+    makes the empty string count as a value (the sketch would skip it).
+    """
+    keyed = F.concat(F.lit("#"), F.col(col).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_k))
 
 
 def weekly_invoices_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 2010 weekly summary with HyperLogLog++ distinct invoice counts (2% standard error).
+    """The 2010 weekly summary with sketch-estimated distinct invoice counts.
 
-    One aggregation pass over the lines; quantity and value stay exact.
+    One aggregation pass over the lines with fixed-size partial sketches; quantity and value
+    stay exact.
     """
     lines = load(spark, sf_dir, "invoice_lines").select("invoice_no", "quantity", "unit_price", "country", "invoice_date")
     day = parse_invoice_day(F.col("invoice_date"))
     dated = lines.withColumn("d", day).where(F.col("d").isNotNull() & (F.year("d") == 2010))
     dated = dated.withColumn("week_number", iso_week(F.col("d")))
     out = dated.groupBy("country", "week_number").agg(
-        F.approx_count_distinct("invoice_no", WEEKLY_INVOICES_APPROX_RSD).alias("num_invoices"),
+        approx_distinct("invoice_no").alias("num_invoices"),
         F.sum("quantity").alias("total_quantity"),
-        F.sum((F.col("quantity") * (F.col("unit_price").cast("decimal(18,2)") * 100).cast("bigint"))).alias("c"),
+        F.sum(line_cents(F.col("quantity"), F.col("unit_price"))).alias("c"),
     )
     return out.select("country", "week_number", "num_invoices", "total_quantity",
                       cents_to_amount(F.col("c")).alias("invoice_value"))
