@@ -26,23 +26,31 @@ def _group(text: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(text, pattern, idx).try_cast("int")
 
 
-def parse_invoice_timestamp(text: Column) -> Column:
-    """``dd-MM-yyyy H.mm`` text to a zone-less timestamp; null when it does not read as a real time."""
+def _invoice_parts(text: Column) -> tuple[Column, Column, Column, Column]:
+    """(well-formed, day, hour, minute) of an invoice date text; parts are only meaningful when well-formed."""
     ok = text.rlike(INVOICE_DATE_PATTERN)
-    ts = F.try_make_timestamp_ntz(
-        _group(text, INVOICE_DATE_PATTERN, 3),
-        _group(text, INVOICE_DATE_PATTERN, 2),
-        _group(text, INVOICE_DATE_PATTERN, 1),
-        _group(text, INVOICE_DATE_PATTERN, 4),
-        _group(text, INVOICE_DATE_PATTERN, 5),
-        F.lit(0),
-    )
-    return F.when(ok, ts)
+    day = F.try_to_date(F.substring(text, 1, 10), "dd-MM-yyyy")
+    clock = F.substring_index(text, " ", -1)
+    hour = F.substring_index(clock, ".", 1).try_cast("int")
+    minute = F.substring_index(clock, ".", -1).try_cast("int")
+    return ok, day, hour, minute
 
 
 def parse_invoice_day(text: Column) -> Column:
-    """The calendar day of a ``dd-MM-yyyy H.mm`` text, or null."""
-    return parse_invoice_timestamp(text).cast("date")
+    """The calendar day of a ``dd-MM-yyyy H.mm`` text; null when it does not read as a real date and time.
+
+    One regular-expression test checks the shape; the day is then parsed from the first ten
+    characters and the clock checked by plain substring arithmetic.
+    """
+    ok, day, hour, minute = _invoice_parts(text)
+    return F.when(ok & (hour < 24) & (minute < 60), day)
+
+
+def parse_invoice_timestamp(text: Column) -> Column:
+    """``dd-MM-yyyy H.mm`` text to a zone-less timestamp; null when it does not read as a real time."""
+    ok, day, hour, minute = _invoice_parts(text)
+    clock = F.make_dt_interval(F.lit(0), hour, minute, F.lit(0))
+    return F.when(ok & (hour < 24) & (minute < 60), day.cast("timestamp_ntz") + clock)
 
 
 def parse_slash_date(text: Column) -> Column:

@@ -48,21 +48,6 @@ def value_by_group(df: DataFrame, keys: list[str], out: str = "invoice_value") -
     )
 
 
-def weekly_sales_cents(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys`` group of dated invoice lines: distinct invoices, quantity and value in cents.
-
-    ``lines`` must carry ``invoice_no``, ``quantity``, ``unit_price`` and the key columns.
-    The distinct count is two-level: lines are first combined per invoice within the
-    group, then invoices are counted.
-    """
-    per_invoice = value_by_group(lines, keys + ["invoice_no"], out="value")
-    return per_invoice.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("num_invoices"),
-        F.sum("total_quantity").alias("total_quantity"),
-        F.sum("value_cents").alias("invoice_value_cents"),
-    )
-
-
 def weekly_sales(lines: DataFrame, year: int | None = 2010, keep_cents: bool = False) -> DataFrame:
     """Weekly sales per country: distinct invoices, quantity and value per ISO week.
 
@@ -70,15 +55,34 @@ def weekly_sales(lines: DataFrame, year: int | None = 2010, keep_cents: bool = F
     by ``(country, week_number)``; without one, by ``(country, year, week_number)``.
     Calendar year and ISO week are mixed on purpose: 1-3 January 2010 fall in week 53.
     Lines whose date text cannot be read are dropped.
+
+    Lines are first combined per (country, invoice, date text) -- a map-side combine that
+    shrinks the data to one row per invoice -- so the date is parsed once per invoice rather
+    than once per line, in parallel after the first shuffle.  Invoices are then combined per
+    week and counted.
     """
-    dated = with_invoice_calendar(lines.select("invoice_no", "quantity", "unit_price", "country", "invoice_date"))
+    lines = lines.select("invoice_no", "quantity", "unit_price", "country", "invoice_date")
+    if year is not None:
+        # Cheap pre-filter on the text: a readable date carries its year in characters 7-10.
+        lines = lines.where(F.substring("invoice_date", 7, 4) == F.lit(f"{year:04d}"))
+    per_text = value_by_group(lines, ["country", "invoice_no", "invoice_date"], out="value")
+    dated = per_text.withColumn("invoice_day", parse_invoice_day(F.col("invoice_date")))
     dated = dated.where(F.col("invoice_day").isNotNull())
     if year is not None:
-        dated = dated.where(F.col("year") == year)
+        dated = dated.where(F.year("invoice_day") == year)
         keys = ["country", "week_number"]
     else:
+        dated = dated.withColumn("year", F.year("invoice_day"))
         keys = ["country", "year", "week_number"]
-    out = weekly_sales_cents(dated, keys)
+    dated = dated.withColumn("week_number", iso_week(F.col("invoice_day")))
+    per_invoice = dated.groupBy(*keys, "invoice_no").agg(
+        F.sum("total_quantity").alias("q"), F.sum("value_cents").alias("c")
+    )
+    out = per_invoice.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("num_invoices"),
+        F.sum("q").alias("total_quantity"),
+        F.sum("c").alias("invoice_value_cents"),
+    )
     if keep_cents:
         return out
     return out.select(

@@ -4,11 +4,11 @@ Groups (clusters) and members (servers) form a bipartite graph.  Components are
 the alternating *large-star* / *small-star* rounds of Kiveris et al., "Connecting the Dots:
 Connected Components in MapReduce and Beyond" (SoCC 2014), which converge in
 O(log^2 n) rounds regardless of the graph's diameter.  Each round is two grouped
-aggregations and two joins; the edge list is checkpointed to the shared checkpoint folder
-every round so that lineage stays short and a lost executor only costs one round.
+aggregations and two joins; the edge list is written to the shared output folder every
+round so that lineage stays short and a lost executor only costs one round.
 
-Node ids are text: ``g:<group>`` and ``m:<member>``, so groups and members never collide
-and no assumption is made about id ranges.
+Members are folded away before the rounds (see ``group_components``), so node ids are the
+group names themselves and no assumption is made about member id ranges.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.workspace import shared_root
+from shopflow.workspace import fresh_dir
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     low = both.groupBy("src").agg(F.min("dst").alias("m"))
     low = low.withColumn("m", F.least("m", "src"))
     out = both.where(F.col("dst") > F.col("src")).join(low, on="src")
-    return out.select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
+    # Repeated edges are harmless here; the small star that follows removes them.
+    return out.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -38,23 +39,37 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge points from a leaf to its component's smallest node."""
-    pointing_on = edges.alias("a").join(edges.alias("b"), F.col("a.dst") == F.col("b.src"), "left_semi")
-    if pointing_on.limit(1).count() > 0:
-        return False
-    multi = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return multi.limit(1).count() == 0
+    """True when every edge points from a leaf to its component's smallest node.
+
+    That holds when no edge ends at a node that itself has an edge and no node has two
+    edges; both are checked in one job that stops at the first counter-example.
+    """
+    sources = edges.select(F.col("src").alias("dst")).distinct()
+    pointing_on = edges.join(sources, on="dst", how="left_semi").select(F.lit(1).alias("bad"))
+    forked = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(F.lit(1).alias("bad"))
+    return pointing_on.unionByName(forked).limit(1).count() == 0
+
+
+def _materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Writes ``df`` to ``folder`` and reads it back: one job, and the lineage ends here."""
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(node, root)`` for every node that has an edge; ``root`` is the smallest node of its component."""
+    """``(node, root)`` for every node that has an edge; ``root`` is the smallest node of its component.
+
+    Each round's edge list is written as Parquet under the shared output root, so a later
+    failure recomputes at most one round.
+    """
     spark = edges.sparkSession
-    shared_root(spark)
+    work = fresh_dir(spark, "components")
     current = edges.select(F.col("src").cast("string"), F.col("dst").cast("string")).where(
         F.col("src") != F.col("dst")
-    ).distinct().checkpoint()
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+    ).distinct()
+    current = _materialize(current, f"{work}/round-0")
+    for i in range(1, max_rounds + 1):
+        current = _materialize(_small_star(_large_star(current)), f"{work}/round-{i}")
         if _is_star_forest(current):
             break
     else:
@@ -66,15 +81,19 @@ def group_components(groups: DataFrame, group_col: str, members_col: str) -> Dat
     """Per group: ``component``, the smallest group name linked to it through shared members,
     and ``component_size``, the number of groups in that component.
 
-    Groups with a null or empty member list, or sharing no member, form components alone.
+    The bipartite graph is first folded onto the groups: every group holding a member is
+    linked to the smallest group holding the same member.  That keeps the components, drops
+    the member nodes, and leaves the star rounds a graph whose smallest node per component
+    is already the component's name.  Groups with a null or empty member list, or sharing no
+    member, form components alone.
     """
-    gnode = F.concat(F.lit("g:"), F.col(group_col))
-    members = groups.select(gnode.alias("src"), F.explode(members_col).alias("_m")).where(F.col("_m").isNotNull())
-    edges = members.select("src", F.concat(F.lit("m:"), F.col("_m").cast("string")).alias("dst"))
+    pairs = groups.select(F.col(group_col).alias("g"), F.explode(members_col).alias("m"))
+    pairs = pairs.where(F.col("m").isNotNull()).distinct()
+    lowest = pairs.groupBy("m").agg(F.min("g").alias("low"))
+    edges = pairs.join(lowest, on="m").where(F.col("g") != F.col("low"))
+    edges = edges.select(F.col("g").alias("src"), F.col("low").alias("dst")).distinct()
     roots = star_components(edges)
-    tagged = groups.select(group_col, gnode.alias("node")).join(roots, on="node", how="left")
-    tagged = tagged.withColumn("root", F.coalesce(F.col("root"), F.col("node")))
-    comp = tagged.groupBy("root").agg(
-        F.min(group_col).alias("component"), F.count(F.lit(1)).alias("component_size")
-    )
-    return tagged.join(comp, on="root").select(group_col, "component", "component_size", "root")
+    tagged = groups.select(F.col(group_col)).join(roots.withColumnRenamed("node", group_col), on=group_col, how="left")
+    tagged = tagged.withColumn("component", F.coalesce(F.col("root"), F.col(group_col)))
+    sizes = tagged.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return tagged.join(sizes, on="component").select(group_col, "component", "component_size")

@@ -73,8 +73,9 @@ def cluster_failure_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     comps = group_components(clusters, "cluster", "servers")
     failed = states.where(F.col("state") == FAILED_STATE).select("server").distinct()
     failed_clusters = memberships(clusters, "cluster", "servers", "server").join(failed, "server", "left_semi")
-    failed_roots = comps.join(failed_clusters.select("cluster").distinct(), "cluster", "left_semi").select("root").distinct()
-    flagged = comps.join(failed_roots.withColumn("component_failed", F.lit(True)), "root", "left")
+    failed_comps = comps.join(failed_clusters.select("cluster").distinct(), "cluster", "left_semi")
+    failed_comps = failed_comps.select("component").distinct().withColumn("component_failed", F.lit(True))
+    flagged = comps.join(failed_comps, "component", "left")
     return flagged.select(
         "cluster", "component", "component_size",
         F.coalesce(F.col("component_failed"), F.lit(False)).alias("component_failed"),

@@ -143,6 +143,7 @@ def weekly_invoices_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     stay exact.
     """
     lines = load(spark, sf_dir, "invoice_lines").select("invoice_no", "quantity", "unit_price", "country", "invoice_date")
+    lines = lines.where(F.substring("invoice_date", 7, 4) == F.lit("2010"))
     day = parse_invoice_day(F.col("invoice_date"))
     dated = lines.withColumn("d", day).where(F.col("d").isNotNull() & (F.year("d") == 2010))
     dated = dated.withColumn("week_number", iso_week(F.col("d")))
