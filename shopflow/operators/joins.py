@@ -9,8 +9,9 @@ a tenth of all lines) and may still pick a broadcast at run time.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that a join broadcasts without being told to.
@@ -43,15 +44,39 @@ def enrich(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
     return joined
 
 
-def shuffle_join(left: DataFrame, right: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Inner sort-merge join after hash-partitioning both sides into ``partitions`` on ``key``.
-
-    Both sides share the same partitioning, so the join itself adds no exchange; the join is
-    never broadcast.
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]):
+    """Applies SQL settings for the duration of a block and restores the previous values."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def shuffle_join(left: DataFrame, right: DataFrame, key: str, partitions: int, target: str) -> DataFrame:
+    """Inner sort-merge join on ``key`` with exactly ``partitions`` shuffle partitions, written to ``target``.
+
+    Spark decides a join's shuffle parallelism when the plan is executed, from the session's
+    ``spark.sql.shuffle.partitions`` (adaptive execution may then merge partitions), so the
+    setting is applied -- and partition merging turned off -- only while this join is
+    written, then restored.  The join is never broadcast.  Returns the written result.
     """
-    lp = left.repartition(partitions, key)
-    rp = right.repartition(partitions, key)
-    return lp.join(rp.hint("merge"), on=key, how="inner")
+    spark = left.sparkSession
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        joined = left.join(right.hint("merge"), on=key, how="inner")
+        joined.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def join_bucketed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

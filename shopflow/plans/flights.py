@@ -64,7 +64,7 @@ def join_flight_reports(spark: SparkSession, flights_path: str, ops_path: str,
     """Flights joined to their operation reports on id from two JSON-lines datasets, shuffled into ``partitions``."""
     flights = read_json(spark, flights_path, schema=FLIGHTS_DDL.replace("fl_date DATE", "fl_date STRING"))
     ops = read_json(spark, ops_path, schema=FLIGHT_OPS_DDL)
-    return shuffle_join(flights, ops, "id", partitions)
+    return shuffle_join(flights, ops, "id", partitions, fresh_dir(spark, "flights_joined"))
 
 
 # ---------------------------------------------------------------- parsing

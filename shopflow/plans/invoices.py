@@ -17,7 +17,7 @@ from shopflow.functions.dates import iso_week, parse_invoice_day, parse_invoice_
 from shopflow.functions.money import cents_to_amount, line_amount, line_cents
 from shopflow.operators.aggregates import invoice_totals, value_by_group, weekly_sales
 from shopflow.operators.joins import enrich
-from shopflow.operators.windows import dense_rank_desc, moving_sum, numbered, top_by_max, top_ranked
+from shopflow.operators.windows import dense_rank_desc, moving_sum, numbered, top_ranked
 from shopflow.sources.catalog import ensure_database, save_table
 from shopflow.sources.readers import read_parquet, read_table
 from shopflow.sources.writers import write_compact
@@ -275,9 +275,13 @@ WHERE c = (SELECT max(c) FROM s s2 WHERE s2.country = s.country)"""
 
 
 def top_products_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each country's best-selling stock code(s) by sales value, ties kept."""
+    """Each country's best-selling stock code(s) by sales value, ties kept.
+
+    Sales are combined per (country, code) first; the rank filter then lets Spark keep only
+    each partition's leading codes per country before the window's shuffle.
+    """
     per_code = value_by_group(load(spark, sf_dir, "invoice_lines"), ["country", "stock_code"])
-    best = top_by_max(per_code, ["country"], "invoice_value_cents")
+    best = top_ranked(per_code, ["country"], "invoice_value_cents", k=1, out="_rank")
     return best.select("country", "stock_code", cents_to_amount(F.col("invoice_value_cents")).alias("sales_value"))
 
 

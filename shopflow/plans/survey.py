@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shopflow.functions.gender import gender_label, parse_gender
-from shopflow.operators.aggregates import completeness, concat_distinct, count_by, summarize
+from shopflow.operators.aggregates import completeness, count_by, summarize
 from shopflow.sources.catalog import ensure_database, ensure_table, insert_into, save_table
 from shopflow.sources.readers import read_csv, read_table
 from shopflow.sources.writers import write_report
@@ -157,10 +157,23 @@ FROM survey_responses WHERE age < 40 GROUP BY country"""
 def survey_state_concat(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per country, under-40 responses and their distinct states (null and 'NA' left out) joined by ','."""
     kept = load(spark, sf_dir, "survey_responses").select("country", "state", "age").where(F.col("age") < 40)
-    counts = count_by(kept, ["country"], name="responses")
-    states = concat_distinct(kept, ["country"], "state", "states", exclude=("NA",))
-    joined = counts.join(states, on="country", how="left")
-    return joined.select("country", "responses", F.coalesce(F.col("states"), F.lit("")).alias("states"))
+    return states_by_group(kept, ["country"], "state", exclude=("NA",))
+
+
+def states_by_group(df: DataFrame, keys: list[str], col: str, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Per group: row count ``responses`` and the sorted distinct values of ``col`` joined by ','.
+
+    One aggregation: the distinct-value sets are combined map-side, so each holds at most the
+    number of distinct values (US state codes here), however many rows a group has.
+    """
+    value = F.col(col)
+    keep = value.isNotNull()
+    for token in exclude:
+        keep = keep & (value != F.lit(token))
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.array_join(F.array_sort(F.collect_set(F.when(keep, value))), ",").alias("states"),
+    )
 
 
 # ---------------------------------------------------------------- membership filter

@@ -216,3 +216,16 @@ def test_stream_resumes_without_loss_or_recount(spark, tmp_path, small):
 
 def test_view_time_stream_equals_batch(spark, small):
     assert tuple(streams.view_time_stream(spark, small).first()) == tuple(sessions.view_time_stats(spark, small).first())
+
+
+def test_shuffle_join_uses_requested_parallelism(spark, tmp_path, small):
+    from shopflow.operators.joins import shuffle_join
+
+    flights_df = spark.read.parquet(os.path.join(small, "flights.parquet"))
+    ops_df = spark.read.parquet(os.path.join(small, "flight_ops.parquet"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    joined = shuffle_join(flights_df, ops_df, "id", 3, str(tmp_path / "joined"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert len(glob.glob(str(tmp_path / "joined" / "part-*.parquet"))) == 3
+    expected = flights_df.join(ops_df, "id").collect()
+    assert_same_rows(joined.collect(), expected)
