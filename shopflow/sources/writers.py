@@ -26,10 +26,12 @@ def write_partitioned(df: DataFrame, path: str, fmt: str, by: list[str], max_rec
                       mode: str = "overwrite") -> None:
     """Write under ``col=value`` directories for ``by``, with at most ``max_records`` rows per file.
 
-    Rows are first clustered by the partition columns so that each task writes few
-    directories and small partitions do not scatter into many tiny files.
+    Rows are first rebalanced by the partition columns (the ``rebalance`` hint): each task
+    writes few directories, small directories do not scatter into many tiny files, and
+    adaptive execution splits a hot directory (one carrier with a fifth of all rows) over
+    several tasks instead of sending it whole to one.
     """
-    writer = df.repartition(*by).write.mode(mode).partitionBy(*by)
+    writer = df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
     if max_records:
         writer = writer.option("maxRecordsPerFile", max_records)
     writer.format(fmt).save(path)
