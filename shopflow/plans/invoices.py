@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.dates import iso_week, parse_invoice_day, parse_invoice_timestamp
 from shopflow.functions.money import cents_to_amount, line_amount, line_cents
-from shopflow.operators.aggregates import invoice_totals, value_by_group, weekly_sales
+from shopflow.operators.aggregates import invoice_totals, value_by_group, weekly_sales, with_invoice_calendar
 from shopflow.operators.joins import enrich
 from shopflow.operators.windows import dense_rank_desc, moving_sum, numbered, top_ranked
-from shopflow.sources.catalog import ensure_database, save_table
+from shopflow.sources.catalog import create_table_at, ensure_database
 from shopflow.sources.readers import read_parquet, read_table
 from shopflow.sources.writers import write_compact
 from shopflow.workspace import fresh_dir, fresh_name, load
@@ -223,11 +223,8 @@ FROM (SELECT invoice_no, stock_code, {_SQL_DAY} AS d FROM invoice_lines)"""
 
 def invoice_calendar_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per line: the parsed invoice day, its calendar year and ISO week (null when unreadable)."""
-    lines = load(spark, sf_dir, "invoice_lines")
-    day = parse_invoice_day(F.col("invoice_date"))
-    return lines.select("invoice_no", "stock_code", day.alias("invoice_day")).withColumns(
-        {"year": F.year("invoice_day"), "week_number": iso_week(F.col("invoice_day"))}
-    )
+    lines = load(spark, sf_dir, "invoice_lines").select("invoice_no", "stock_code", "invoice_date")
+    return with_invoice_calendar(lines).select("invoice_no", "stock_code", "invoice_day", "year", "week_number")
 
 
 INVOICE_LINE_AMOUNTS_SQL = f"""
@@ -337,24 +334,31 @@ SELECT invoice_no, stock_code, description, quantity, unit_price, customer_id, c
 FROM d WHERE invoiced_at IS NOT NULL"""
 
 
-def cleanse_invoice_lines(lines: DataFrame, clean_table: str, quarantine_table: str) -> None:
+CLEAN_COLUMNS = [
+    "invoice_no", "stock_code", "description", "quantity", "unit_price", "customer_id", "country", "invoiced_at",
+    "amount",
+]
+
+
+def cleanse_invoice_lines(lines: DataFrame, clean_table: str, quarantine_table: str, location: str) -> None:
     """Drop exact repeats, type the invoice time, add amounts; unreadable dates go to quarantine.
 
-    The de-duplicated lines are persisted once and both tables are written from them, so the
-    input is read and shuffled once.
+    One pass: the distinct lines are written once under ``location``, split into
+    ``readable=true`` and ``readable=false`` folders, and the two tables are defined over
+    those folders -- the clean table with the typed columns, the quarantine table with the
+    lines' own columns, unchanged.
     """
-    distinct = lines.distinct().withColumn("invoiced_at", parse_invoice_timestamp(F.col("invoice_date")))
-    distinct = distinct.persist()
-    try:
-        bad = distinct.where(F.col("invoiced_at").isNull()).drop("invoiced_at")
-        save_table(bad, quarantine_table)
-        good = distinct.where(F.col("invoiced_at").isNotNull()).select(
-            "invoice_no", "stock_code", "description", "quantity", "unit_price", "customer_id", "country",
-            "invoiced_at", line_amount(F.col("quantity"), F.col("unit_price")).alias("amount"),
-        )
-        save_table(good, clean_table)
-    finally:
-        distinct.unpersist()
+    spark = lines.sparkSession
+    original = lines.schema
+    when_read = parse_invoice_timestamp(F.col("invoice_date"))
+    typed = lines.distinct().withColumn("invoiced_at", when_read).withColumns({
+        "amount": F.when(F.col("invoiced_at").isNotNull(), line_amount(F.col("quantity"), F.col("unit_price"))),
+        "readable": F.col("invoiced_at").isNotNull(),
+    })
+    typed.write.mode("errorifexists").partitionBy("readable").parquet(location)
+    clean_schema = typed.select(*CLEAN_COLUMNS).schema
+    create_table_at(spark, quarantine_table, original, f"{location}/readable=false")
+    create_table_at(spark, clean_table, clean_schema, f"{location}/readable=true")
 
 
 def invoice_lines_cleanse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -362,5 +366,6 @@ def invoice_lines_cleanse(spark: SparkSession, sf_dir: str) -> DataFrame:
     database = fresh_name("invoice_load")
     ensure_database(spark, database, fresh_dir(spark, database))
     clean, quarantine = f"{database}.invoice_lines_clean", f"{database}.invoice_lines_quarantine"
-    cleanse_invoice_lines(load(spark, sf_dir, "invoice_lines"), clean, quarantine)
+    cleanse_invoice_lines(load(spark, sf_dir, "invoice_lines"), clean, quarantine,
+                          f"{fresh_dir(spark, 'invoice_lines_load')}/lines")
     return read_table(spark, clean)

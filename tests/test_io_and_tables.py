@@ -177,7 +177,7 @@ def test_append_csv_uses_table_schema(spark, tmp_path):
     assert rows[0]["country"] == "Canada " and rows[0]["when_at"] == dt.datetime(2015, 1, 2, 3, 4, 5)
 
 
-def test_cleanse_quarantines_unreadable_dates(spark, tables):
+def test_cleanse_quarantines_unreadable_dates(spark, tables, tmp_path):
     rows = [("1", "A", "x", 2, "01-12-2010 8.26", 1.25, 5, "UK"), ("1", "A", "x", 2, "01-12-2010 8.26", 1.25, 5, "UK"),
             ("2", "B", None, -1, "31-02-2010 9.15", 2.0, None, "UK"), ("3", "C", "y", 1, None, 0.5, 6, "FR"),
             ("3", "C", "y", 1, None, 0.5, 6, "FR")]
@@ -185,7 +185,8 @@ def test_cleanse_quarantines_unreadable_dates(spark, tables):
                     "invoice_date string, unit_price double, customer_id bigint, country string")
     db = fresh_name("t")
     spark.sql(f"CREATE DATABASE {db}")
-    invoices.cleanse_invoice_lines(spark.read.parquet(f"{folder}/invoice_lines.parquet"), f"{db}.clean", f"{db}.bad")
+    invoices.cleanse_invoice_lines(spark.read.parquet(f"{folder}/invoice_lines.parquet"), f"{db}.clean", f"{db}.bad",
+                                   str(tmp_path / "cleansed"))
     clean = [tuple(r) for r in spark.table(f"{db}.clean").collect()]
     assert clean == [("1", "A", "x", 2, 1.25, 5, "UK", dt.datetime(2010, 12, 1, 8, 26), 2.5)]
     bad = sorted(tuple(r) for r in spark.table(f"{db}.bad").collect())
