@@ -17,8 +17,6 @@ or counted twice across stops, restarts or lost executors.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,11 +29,16 @@ from shopflow.workspace import fresh_dir, table_path
 
 
 def stream_path(path: str) -> str:
-    """A path a file stream can watch: folders and globs as they are, a single file as a one-file glob."""
-    if os.path.isfile(path.removeprefix("file:")):
-        head, tail = os.path.split(path)
-        return f"{head}/{{{tail}}}"
-    return path
+    """A path a file stream can watch, whether it names a folder or a single file.
+
+    A file stream needs its base path to be a folder, so a plain path is turned into a glob
+    that matches exactly it (``parent/{name}``); the stream then lists the files of whatever
+    the glob matches.  Paths that already contain glob characters are kept.
+    """
+    if any(ch in path for ch in "*?[{"):
+        return path
+    head, tail = path.rstrip("/").rsplit("/", 1)
+    return f"{head}/{{{tail}}}"
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -130,6 +133,7 @@ def weekly_invoice_state(lines: DataFrame, year: int = 2010) -> DataFrame:
     counts stay exact however late a line arrives.
     """
     day = parse_invoice_day(F.col("invoice_date"))
+    lines = lines.where(F.substring("invoice_date", 7, 4) == F.lit(f"{year:04d}"))
     dated = lines.withColumn("_d", day).where(F.col("_d").isNotNull() & (F.year("_d") == year))
     dated = dated.withColumn("week_number", iso_week(F.col("_d")))
     every = dated.select(
