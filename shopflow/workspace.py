@@ -50,14 +50,12 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared root, named for its purpose and this run."""
+    """A new, unused folder path under the shared root, named for its purpose and this run.
+
+    Nothing is created: the writer that first uses the path creates it.
+    """
     stamp = time.strftime("%Y%m%d%H%M%S")
-    path = f"{shared_root(spark)}/shopflow/{purpose}-{stamp}-{uuid.uuid4().hex[:10]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{shared_root(spark)}/shopflow/{purpose}-{stamp}-{uuid.uuid4().hex[:10]}"
 
 
 def fresh_name(prefix: str) -> str:
