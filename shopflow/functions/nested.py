@@ -49,3 +49,15 @@ def repeat_position(values: Column) -> Column:
     pos = F.array_position(rest, F.get(values, 0))
     found = F.when(pos > 0, pos + 1).otherwise(F.lit(0))
     return F.when(values.isNull(), F.lit(None)).when(F.size(values) == 0, F.lit(0)).otherwise(found).cast("int")
+
+
+def first_seen_distinct(values: Column) -> Column:
+    """Non-null elements without repeats, each kept at its first position."""
+    return F.array_distinct(F.filter(values, lambda v: v.isNotNull()))
+
+
+def rotate_left(values: Column, steps: int = 1) -> Column:
+    """The list with its first ``steps`` elements popped from the front and appended at the end."""
+    n = F.size(values)
+    k = F.when(n > 0, F.lit(steps) % n).otherwise(F.lit(0))
+    return F.concat(F.slice(values, k + 1, F.greatest(n - k, F.lit(0))), F.slice(values, 1, k))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions.nested import join_longs, repeat_position
+from shopflow.functions.nested import first_seen_distinct, join_longs, repeat_position, rotate_left
 from shopflow.operators.graph import group_components
 from shopflow.operators.joins import failure_summary, memberships
 from shopflow.workspace import load
@@ -80,3 +80,35 @@ def cluster_failure_components(spark: SparkSession, sf_dir: str) -> DataFrame:
         "cluster", "component", "component_size",
         F.coalesce(F.col("component_failed"), F.lit(False)).alias("component_failed"),
     )
+
+
+CLUSTER_FAILOVER_ORDER_SQL = """
+WITH d AS (SELECT cluster, list_distinct_ordered AS m FROM (
+  SELECT cluster, CASE WHEN servers IS NULL THEN NULL ELSE
+    list_filter(servers, lambda x, i: x IS NOT NULL AND list_position(servers, x) = i) END AS list_distinct_ordered
+  FROM server_clusters))
+SELECT cluster,
+       array_to_string(list_transform(m, lambda x: CAST(x AS VARCHAR)), ',') AS members,
+       CASE WHEN m IS NOT NULL THEN
+         array_to_string(list_transform(list_concat(m[2:], m[1:1]), lambda x: CAST(x AS VARCHAR)), ',') END AS rotation,
+       CASE WHEN m IS NOT NULL THEN array_to_string(
+         list_transform(list_reverse(list_concat(m[2:], m[1:1])), lambda x: CAST(x AS VARCHAR)), ',') END AS failover
+FROM d"""
+
+
+def cluster_failover_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per cluster: its distinct members in listed order, the on-call rotation (first member moved to
+    the end) and the failover order (the rotation reversed), each as ','-joined server ids.
+
+    Pure list operations on each row (de-duplicate, pop and append, reverse); a null list gives
+    nulls and an empty list empty texts.
+    """
+    clusters = load(spark, sf_dir, "server_clusters")
+    members = first_seen_distinct(F.col("servers"))
+    rotation = rotate_left(members, 1)
+    return clusters.select(
+        "cluster",
+        join_longs(members).alias("members"),
+        join_longs(rotation).alias("rotation"),
+        join_longs(F.reverse(rotation)).alias("failover"),
+    )

@@ -153,3 +153,12 @@ def test_list_positions(spark):
     df = spark.createDataFrame([([5, 6, 5, 7],), ([1],), ([],), ([2, 3, 4, 2, 2],), (None,)], "s array<bigint>")
     got = df.select(nested.repeat_position(F.col("s")), nested.join_longs(F.slice("s", 1, 3))).collect()
     assert [tuple(r) for r in got] == [(3, "5,6,5"), (0, "1"), (0, ""), (4, "2,3,4"), (None, None)]
+
+
+def test_list_rotation(spark):
+    df = spark.createDataFrame([([5, 6, 5, None, 7],), ([1],), ([],), (None,)], "s array<bigint>")
+    members = nested.first_seen_distinct(F.col("s"))
+    got = df.select(members, nested.rotate_left(members, 1), F.reverse(nested.rotate_left(members, 1))).collect()
+    assert [tuple(r) for r in got] == [
+        ([5, 6, 7], [6, 7, 5], [5, 7, 6]), ([1], [1], [1]), ([], [], []), (None, None, None),
+    ]
