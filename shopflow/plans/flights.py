@@ -85,6 +85,9 @@ def flight_dates_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exports
 
+FLIGHTS_AS_STORED_SQL = "SELECT * FROM flights"
+
+
 def flights_avro_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flights spread evenly over five partitions, written as Avro (replacing earlier output) and read back."""
     target = fresh_dir(spark, "flights_avro")
@@ -101,6 +104,13 @@ PARTITIONED_EXPORT_SCHEMA = (
 )
 
 
+FLIGHTS_JSON_PARTITIONED_EXPORT_SQL = """
+SELECT id, fl_date, CAST(op_carrier_fl_num AS BIGINT) AS op_carrier_fl_num, origin_city_name, dest, dest_city_name,
+       CAST(crs_dep_time AS BIGINT) AS crs_dep_time, CAST(crs_arr_time AS BIGINT) AS crs_arr_time,
+       CAST(distance AS BIGINT) AS distance, op_carrier, origin
+FROM flights"""
+
+
 def flights_json_partitioned_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flights as JSON lines under op_carrier=/origin= directories, at most 10,000 rows per file; read back."""
     target = fresh_dir(spark, "flights_json")
@@ -141,6 +151,13 @@ def save_flight_buckets(spark: SparkSession, sf_dir: str, buckets: int = BUCKETS
     save_bucketed(load(spark, sf_dir, "flight_ops"), f"{BUCKET_DB}.flight_data2", "id", buckets)
 
 
+FLIGHTS_BUCKETED_TABLES_SQL = """
+SELECT 'flight_data1' AS table_name, CAST(count(*) AS BIGINT) AS row_count, 3 AS bucket_count, 'id' AS bucket_column
+FROM flights
+UNION ALL
+SELECT 'flight_data2', CAST(count(*) AS BIGINT), 3, 'id' FROM flight_ops"""
+
+
 def flights_bucketed_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flights and operation reports saved as tables in three hash buckets on id; one summary row per table."""
     save_flight_buckets(spark, sf_dir)

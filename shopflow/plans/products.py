@@ -7,6 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.operators.joins import match_wildcards
 from shopflow.workspace import load
 
+WILDCARD_RULE_MATCH_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT replace(replace(replace(replace(t, '\', '\\'), '%', '\%'), '_', '\_'), '*', '%') AS pat
+  FROM (SELECT unnest(string_split_regex(regexp_replace(rule_text, '^\s+|\s+$', '', 'g'), '\s+')) AS t
+        FROM wildcard_rules)
+  WHERE t <> ''
+)
+SELECT stock_code, description,
+       coalesce(description IS NOT NULL AND EXISTS (SELECT 1 FROM p WHERE description LIKE p.pat ESCAPE '\'), false)
+         AS matched
+FROM products"""
+
 
 def wildcard_rule_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every catalog product with ``matched``: its description matches a pattern of some rule."""

@@ -76,6 +76,18 @@ def session_attribute_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+SESSION_ATTRIBUTE_ROWS_SQL = """
+WITH e AS (
+  SELECT session_id, start_time, list_filter(attributes, lambda x: x.key IS NOT NULL) AS a FROM view_sessions
+), k AS (
+  SELECT session_id, start_time,
+         list_filter(a, lambda x, i: NOT list_contains(list_transform(a[i + 1:], lambda y: y.key), x.key)) AS kept
+  FROM e
+)
+SELECT session_id, start_time, x.key AS key, x.value AS value
+FROM (SELECT session_id, start_time, unnest(kept) AS x FROM k)"""
+
+
 def session_attribute_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per event and distinct attribute key with the key's last value."""
     views = load(spark, sf_dir, "view_sessions").select("session_id", "start_time", "attributes")

@@ -136,11 +136,18 @@ def survey_report_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- completeness and concatenation
 
-SURVEY_GROUP_COMPLETENESS_COLUMNS = [
+_NON_TEXT = ["response_id", "submitted_at", "age", "min_income"]
+_COMPLETENESS_ORDER = [
     "response_id", "submitted_at", "age", "gender", "state", "self_employed", "family_history", "treatment",
     "work_interfere", "no_employees", "remote_work", "tech_company", "name", "min_income", "comments",
 ]
 
+SURVEY_GROUP_COMPLETENESS_SQL = "SELECT country, " + ", ".join(
+    f"CAST(count({c}) AS BIGINT) AS {c}_count" if c in _NON_TEXT
+    else f"CAST(count(CASE WHEN {c} NOT IN ('NA', '') THEN 1 END) AS BIGINT) AS {c}_count"
+    for c in _COMPLETENESS_ORDER
+) + " FROM survey_responses GROUP BY country"
+
 
 def survey_group_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per country, the number of present values of every column (null, 'NA' and '' are missing)."""

@@ -166,6 +166,9 @@ def weekly_invoice_stream(spark: SparkSession, sf_dir: str, source: str | None =
 
 # ---------------------------------------------------------------- table load
 
+INVOICE_LINES_STREAM_LOAD_SQL = "SELECT * FROM invoice_lines"
+
+
 def invoice_lines_stream_load(spark: SparkSession, sf_dir: str, source: str | None = None,
                               work: str | None = None, runs: int = 2) -> DataFrame:
     """Appends arriving invoice lines, unchanged, to a Parquet table exactly once across restarts."""
