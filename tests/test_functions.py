@@ -115,6 +115,7 @@ def test_pattern_extraction(spark):
 
 
 def test_access_log_parse_and_origin(spark):
+    # Made-up log lines and addresses.
     lines = [
         '1.2.3.4 - u0 [01/Jan/2010:16:38:44 +0000] "GET /a/b HTTP/1.1" 200 17 "https://x.example/p/q" "agent"',
         '1.2.3.4 - - [01/Jan/2010:16:38:44 +0000] "GET /a HTTP/1.1" 200 - "-" "-"',

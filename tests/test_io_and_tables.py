@@ -30,6 +30,7 @@ def source_rows(folder: str, table: str) -> list[tuple]:
 # ---------------------------------------------------------------- readers
 
 def test_csv_failfast_rejects_a_bad_record(spark, tmp_path):
+    # Made-up flight rows.
     good = tmp_path / "a.csv"
     good.write_text("id,fl_date,op_carrier,op_carrier_fl_num,origin,origin_city_name,dest,dest_city_name,"
                     "crs_dep_time,crs_arr_time,distance\n"
@@ -47,6 +48,7 @@ def test_csv_failfast_rejects_a_bad_record(spark, tmp_path):
 
 
 def test_json_ddl_and_inferred(spark, tmp_path):
+    # Made-up flight records, with keys left out.
     path = tmp_path / "f.json"
     path.write_text(json.dumps({"id": 1, "fl_date": "1/5/2018", "op_carrier": "AA", "origin": "X"}) + "\n"
                     + json.dumps({"id": 2, "fl_date": "01/05/2018", "distance": 7}) + "\n")
@@ -68,6 +70,7 @@ def test_positional_records_honour_quotes(spark, tmp_path):
 
 
 def test_null_tokens(spark, tmp_path):
+    # Made-up export with NA tokens in several spellings.
     (tmp_path / "n.csv").write_text('a,b,c\nNA,1,x\n"",2, NA\nna,,NA\n')
     got = readers.read_csv_null_tokens(spark, str(tmp_path), "a string, b int, c string").collect()
     assert [tuple(r) for r in got] == [(None, 1, "x"), (None, 2, " NA"), ("na", None, None)]
@@ -166,6 +169,7 @@ def test_overwrite_table_is_idempotent(spark, small):
 
 
 def test_append_csv_uses_table_schema(spark, tmp_path):
+    # Made-up survey batch.
     db = fresh_name("t")
     spark.sql(f"CREATE DATABASE {db}")
     catalog.ensure_table(spark, f"{db}.incomes", "when_at timestamp_ntz, age bigint, country string, income double")
@@ -178,6 +182,7 @@ def test_append_csv_uses_table_schema(spark, tmp_path):
 
 
 def test_cleanse_quarantines_unreadable_dates(spark, tables, tmp_path):
+    # Made-up invoice lines: a repeat, an impossible date and a missing date.
     rows = [("1", "A", "x", 2, "01-12-2010 8.26", 1.25, 5, "UK"), ("1", "A", "x", 2, "01-12-2010 8.26", 1.25, 5, "UK"),
             ("2", "B", None, -1, "31-02-2010 9.15", 2.0, None, "UK"), ("3", "C", "y", 1, None, 0.5, 6, "FR"),
             ("3", "C", "y", 1, None, 0.5, 6, "FR")]

@@ -76,6 +76,7 @@ def test_components_on_a_long_chain(spark, tables):
 
 
 def test_failure_summary_example(spark, tables):
+    # Made-up clusters and server states.
     tables("server_clusters", [("A", [1, 2, 3]), ("B", [3, 4, 5]), ("C", [2, 4, 6]), ("D", None), ("E", [])],
            "cluster string, servers array<bigint>")
     folder = tables("server_states", [(4, 0), (5, 0), (1, 1), (9, 0), (2, None)], "server bigint, state int")
@@ -108,6 +109,7 @@ def test_attribute_rows(spark, folder):
 
 
 def test_view_time_example(spark, tables):
+    # Made-up view events; the last one is still open.
     folder = tables("view_sessions", [(1, 0, 1200), (1, 10, 310), (2, 0, 3000), (3, 5, 905), (4, 9, None)],
                     "session_id bigint, start_time bigint, stop_time bigint")
     assert tuple(sessions.view_time_stats(spark, folder).first()) == (5400, 4, 1350.0)
@@ -188,6 +190,7 @@ def test_wildcards_match_bruteforce(spark, folder):
 
 
 def test_wildcard_example(spark, tables):
+    # Made-up catalog descriptions and rules with literal % and _.
     tables("products", [("1", "hello"), ("2", "foreground"), ("3", "help"), ("4", None), ("5", "50% off_x"),
                         ("6", "50 off")], "stock_code string, description string")
     folder = tables("wildcard_rules", [(1, "  he*o   fo*  "), (2, "*%*_x")], "rule_id bigint, rule_text string")
