@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import unicodedata
@@ -88,12 +89,11 @@ def test_failure_summary_example(spark, tables):
 def test_quantiles_rank_error(spark, folder):
     times = sorted(r["stop_time"] - r["start_time"] for r in rows_of(folder, "view_sessions") if r["stop_time"] is not None)
     n = len(times)
-    got = clusters_free = sessions.view_time_quantiles(spark, folder).first()
+    got = sessions.view_time_quantiles(spark, folder).first()
     for q, value in zip((0.5, 0.9), (got["p50"], got["p90"])):
-        target = -(-q * n // 1)
+        target = math.ceil(q * n)
         ranks = [i + 1 for i, v in enumerate(times) if v == value]
         assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n
-    assert clusters_free is not None
 
 
 def test_attribute_rows(spark, folder):
