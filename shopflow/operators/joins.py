@@ -1,9 +1,10 @@
 """Joins: enrichment with a catalog, co-bucketed joins, rule matching and group failure counts.
 
-Broadcasting is used only behind a row-count check (``small_enough``): the count runs on
-``limit(n + 1)``, so it stops as soon as the side is known to be too big.  Above the bound
-the join stays a shuffle join, where adaptive execution splits skewed keys (a stock code on
-a tenth of all lines) and may still pick a broadcast at run time.
+Broadcasting is used only behind a size check (``small_enough``): one job counts the rows
+and the bytes of text of at most ``limit(n + 1)`` rows, so it stops as soon as the side is
+known to be too big.  Above the bound the join stays a shuffle join, where adaptive
+execution splits skewed keys (a stock code on a tenth of all lines) and may still pick a
+broadcast at run time.
 """
 
 from __future__ import annotations
@@ -14,18 +15,32 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join broadcasts without being told to.
+# Largest side a join broadcasts without being told to: rows, and bytes of raw values.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
-def small_enough(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def small_enough(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                 max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` of values.
 
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    Text counts its UTF-8 bytes and every other value 8 bytes.  The check reads no more than
+    ``max_rows + 1`` rows.
+    """
+    width = F.lit(0)
+    for field in df.schema.fields:
+        if field.dataType.typeName() in ("string", "binary"):
+            width = width + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+        else:
+            width = width + F.lit(8)
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``df`` with a broadcast hint when its size is proven small, else unchanged."""
-    return F.broadcast(df) if small_enough(df, max_rows) else df
+    return F.broadcast(df) if small_enough(df, max_rows, max_bytes) else df
 
 
 def enrich(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",

@@ -235,3 +235,12 @@ def test_shuffle_join_uses_requested_parallelism(spark, tmp_path, small):
     assert len(glob.glob(str(tmp_path / "joined" / "part-*.parquet"))) == 3
     expected = flights_df.join(ops_df, "id").collect()
     assert_same_rows(joined.collect(), expected)
+
+
+def test_broadcast_only_when_proven_small(spark):
+    from shopflow.operators.joins import small_enough
+
+    df = spark.range(100).selectExpr("id", "repeat('x', 1000) AS pad")
+    assert small_enough(df, max_rows=100, max_bytes=200_000)
+    assert not small_enough(df, max_rows=99)
+    assert not small_enough(df, max_rows=1000, max_bytes=50_000)
