@@ -244,3 +244,16 @@ def test_broadcast_only_when_proven_small(spark):
     assert small_enough(df, max_rows=100, max_bytes=200_000)
     assert not small_enough(df, max_rows=99)
     assert not small_enough(df, max_rows=1000, max_bytes=50_000)
+
+
+def test_bucket_files_align_with_buckets(spark, small):
+    from shopflow.sources.catalog import save_bucketed
+
+    db = fresh_name("t")
+    spark.sql(f"CREATE DATABASE {db}")
+    df = spark.read.parquet(os.path.join(small, "flights.parquet"))
+    save_bucketed(df, f"{db}.f", "id", 3, files_per_bucket=2)
+    files = spark.table(f"{db}.f").inputFiles()
+    buckets = sorted(int(f.rsplit("_", 1)[1].split(".")[0]) for f in files)
+    assert buckets == [0, 0, 1, 1, 2, 2]
+    assert spark.table(f"{db}.f").count() == df.count()
