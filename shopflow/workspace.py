@@ -33,22 +33,32 @@ def shared_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only a local
     master without that setting gets a temporary folder, which is then registered as the
-    checkpoint folder so that ``DataFrame.checkpoint`` works too.
+    checkpoint folder too.
     """
-    sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    if not base and sc is not None:
+        base = sc.getCheckpointDir()
     if not base:
-        if not sc.master.startswith("local"):
+        if not spark.conf.get("spark.master", "").startswith("local") or sc is None:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: point it at a folder shared by all executors"
             )
         base = tempfile.mkdtemp(prefix="shopflow-")
         sc.setCheckpointDir(base)
-    elif sc.getCheckpointDir() is None:
+    elif sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (a remote client)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared root, named for its purpose and this run.
 
@@ -70,5 +80,5 @@ def database_location(spark: SparkSession, database: str) -> str:
     databases when the application ends (the in-memory catalog) gets a new location in the
     next application, so old table folders never block new managed tables.
     """
-    app = spark.sparkContext.applicationId
+    app = spark.conf.get("spark.app.id", None) or "session"
     return f"{shared_root(spark)}/shopflow/warehouse/{app}/{database}.db"
