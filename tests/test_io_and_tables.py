@@ -257,3 +257,15 @@ def test_bucket_files_align_with_buckets(spark, small):
     buckets = sorted(int(f.rsplit("_", 1)[1].split(".")[0]) for f in files)
     assert buckets == [0, 0, 1, 1, 2, 2]
     assert spark.table(f"{db}.f").count() == df.count()
+
+
+def test_command_line_needs_a_location():
+    with pytest.raises(SystemExit) as stop:
+        survey.main([])
+    assert stop.value.code == 2
+
+
+def test_stream_paths():
+    assert streams.stream_path("/data/shop/invoice_lines.parquet") == "/data/shop/{invoice_lines.parquet}"
+    assert streams.stream_path("/landing/") == "/{landing}"
+    assert streams.stream_path("/landing/*.parquet") == "/landing/*.parquet"
