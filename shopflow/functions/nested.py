@@ -61,3 +61,36 @@ def rotate_left(values: Column, steps: int = 1) -> Column:
     n = F.size(values)
     k = F.when(n > 0, F.lit(steps) % n).otherwise(F.lit(0))
     return F.concat(F.slice(values, k + 1, F.greatest(n - k, F.lit(0))), F.slice(values, 1, k))
+
+
+def set_at(values: Column, index: int, value: Column) -> Column:
+    """The list with its element at 0-based ``index`` replaced by ``value`` (unchanged when out of range)."""
+    return F.transform(values, lambda x, i: F.when(i == index, value).otherwise(x))
+
+
+def pop_at(values: Column, index: int = -1) -> Column:
+    """The list without its element at 0-based ``index`` (negative counts from the end)."""
+    n = F.size(values)
+    k = F.lit(index) if index >= 0 else n + index
+    return F.when((k < 0) | (k >= n), values).otherwise(
+        F.concat(F.slice(values, 1, k), F.slice(values, k + 2, F.greatest(n - k - 1, F.lit(0))))
+    )
+
+
+def insert_at(values: Column, index: int, value: Column) -> Column:
+    """The list with ``value`` inserted before 0-based ``index`` (appended when ``index`` is past the end)."""
+    n = F.size(values)
+    k = F.least(F.lit(index), n)
+    return F.concat(F.slice(values, 1, k), F.array(value), F.slice(values, k + 1, F.greatest(n - k, F.lit(0))))
+
+
+def attribute_map(entries: Column) -> Column:
+    """Key/value entries as a map; a repeated key keeps its last value and entries with a null key are left out."""
+    return F.map_from_entries(last_entry_per_key(entries))
+
+
+def upsert_entries(entries: Column, updates: dict[str, Column]) -> Column:
+    """Entries (last one per key) with ``updates`` applied: existing keys replaced, new keys added at the end."""
+    kept = F.filter(last_entry_per_key(entries), lambda e: ~e["key"].isin(*updates.keys()))
+    added = F.array(*[F.struct(F.lit(k).alias("key"), v.cast("string").alias("value")) for k, v in updates.items()])
+    return F.concat(kept, added)

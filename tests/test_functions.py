@@ -163,3 +163,34 @@ def test_list_rotation(spark):
     assert [tuple(r) for r in got] == [
         ([5, 6, 7], [6, 7, 5], [5, 7, 6]), ([1], [1], [1]), ([], [], []), (None, None, None),
     ]
+
+
+def test_list_edits(spark):
+    df = spark.createDataFrame([([1, 2, 3],), ([],), ([7],)], "s array<bigint>")
+    s = F.col("s")
+    got = df.select(
+        nested.set_at(s, 0, F.lit(9).cast("bigint")),
+        nested.pop_at(s),
+        nested.pop_at(s, 0),
+        nested.insert_at(s, 1, F.lit(5).cast("bigint")),
+        F.concat(s, F.array(F.lit(4).cast("bigint"))),
+        F.reverse(s),
+    ).collect()
+    assert [tuple(r) for r in got] == [
+        ([9, 2, 3], [1, 2], [2, 3], [1, 5, 2, 3], [1, 2, 3, 4], [3, 2, 1]),
+        ([], [], [], [5], [4], []),
+        ([9], [], [], [7, 5], [7, 4], [7]),
+    ]
+
+
+def test_attribute_upsert(spark):
+    # Made-up view attributes with a repeated key.
+    rows = [([("device", "ios"), ("os", "a"), ("device", "android")],), ([],)]
+    df = spark.createDataFrame(rows, "a array<struct<key:string,value:string>>")
+    got = df.select(
+        nested.attribute_map(F.col("a")),
+        nested.upsert_entries(F.col("a"), {"os": F.lit("b"), "region": F.lit("eu")}),
+    ).collect()
+    assert got[0][0] == {"device": "android", "os": "a"}
+    assert [tuple(e) for e in got[0][1]] == [("device", "android"), ("os", "b"), ("region", "eu")]
+    assert got[1][0] == {} and [tuple(e) for e in got[1][1]] == [("os", "b"), ("region", "eu")]
