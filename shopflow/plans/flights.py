@@ -159,17 +159,17 @@ SELECT 'flight_data2', CAST(count(*) AS BIGINT), 3, 'id' FROM flight_ops"""
 
 
 def flights_bucketed_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flights and operation reports saved as tables in three hash buckets on id; one summary row per table."""
+    """Flights and operation reports saved as tables in three hash buckets on id; one summary row per table.
+
+    The summary (row count and bucket spec per table) is read right after the save, so it does
+    not depend on the table files staying as they are.
+    """
     save_flight_buckets(spark, sf_dir)
     rows = []
     for table in ("flight_data1", "flight_data2"):
         count, cols = bucket_spec(spark, f"{BUCKET_DB}.{table}")
-        rows.append((table, count, ",".join(cols)))
-    spec = spark.createDataFrame(rows, "table_name string, bucket_count int, bucket_column string")
-    counts = read_table(spark, f"{BUCKET_DB}.flight_data1").select(F.lit("flight_data1").alias("table_name")).unionByName(
-        read_table(spark, f"{BUCKET_DB}.flight_data2").select(F.lit("flight_data2").alias("table_name"))
-    ).groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
-    return counts.join(spec, "table_name").select("table_name", "row_count", "bucket_count", "bucket_column")
+        rows.append((table, read_table(spark, f"{BUCKET_DB}.{table}").count(), count, ",".join(cols)))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, bucket_count int, bucket_column string")
 
 
 def flights_bucket_join(spark: SparkSession, sf_dir: str) -> DataFrame:
