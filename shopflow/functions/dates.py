@@ -22,10 +22,6 @@ SLASH_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 INTEGER_TEXT_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
-
-
 def _invoice_parts(text: Column) -> tuple[Column, Column, Column, Column]:
     """(well-formed, day, hour, minute) of an invoice date text; parts are only meaningful when well-formed."""
     ok = text.rlike(INVOICE_DATE_PATTERN)
@@ -54,15 +50,14 @@ def parse_invoice_timestamp(text: Column) -> Column:
 
 
 def parse_slash_date(text: Column) -> Column:
-    """``M/d/yyyy`` text (month and day with or without a leading zero) to a date, or null."""
+    """``M/d/yyyy`` text (month and day with or without a leading zero) to a date, or null.
+
+    One regular-expression test checks the shape; the parts then come from a plain split.
+    """
     ok = text.rlike(SLASH_DATE_PATTERN)
+    parts = F.split(text, "/", 3)
     ts = F.try_make_timestamp_ntz(
-        _group(text, SLASH_DATE_PATTERN, 3),
-        _group(text, SLASH_DATE_PATTERN, 1),
-        _group(text, SLASH_DATE_PATTERN, 2),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
+        parts[2].try_cast("int"), parts[0].try_cast("int"), parts[1].try_cast("int"), F.lit(0), F.lit(0), F.lit(0)
     )
     return F.when(ok, ts.cast("date"))
 
@@ -73,9 +68,8 @@ def parse_date(text: Column, fmt: str) -> Column:
 
 
 def integer_part(text: Column) -> Column:
-    """A text part as an integer: trimmed, optional sign, digits; otherwise null."""
-    digits = F.regexp_extract(text, INTEGER_TEXT_PATTERN, 1)
-    return F.when(text.rlike(INTEGER_TEXT_PATTERN), digits.try_cast("int"))
+    """A text part as an integer: trimmed, optional sign, digits; otherwise null (also when out of range)."""
+    return F.when(text.rlike(INTEGER_TEXT_PATTERN), text.try_cast("int"))
 
 
 def expand_year(year: Column, pivot: int = 21) -> Column:
