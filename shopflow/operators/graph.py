@@ -64,10 +64,10 @@ def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     spark = edges.sparkSession
     work = fresh_dir(spark, "components")
+    # The first round reads the input edges directly; every round's result is written out.
     current = edges.select(F.col("src").cast("string"), F.col("dst").cast("string")).where(
         F.col("src") != F.col("dst")
-    ).distinct()
-    current = _materialize(current, f"{work}/round-0")
+    )
     for i in range(1, max_rounds + 1):
         current = _materialize(_small_star(_large_star(current)), f"{work}/round-{i}")
         if _is_star_forest(current):
