@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shopflow.functions.gender import gender_label, parse_gender
+from shopflow.functions.udfs import apply_udf, register_udf
 from shopflow.operators.aggregates import completeness, count_by, summarize
 from shopflow.sources.catalog import ensure_database, ensure_table, insert_into, save_table
 from shopflow.sources.readers import read_csv, read_table
@@ -81,27 +82,15 @@ def survey_gender_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
     return survey.select("response_id", "gender", gender_label(F.col("gender")).alias("gender_label"))
 
 
-def label_with_udf(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Applies the gender rule as a Python row function (Arrow-batched) with no catalog entry."""
-    rule = F.udf(parse_gender, StringType(), useArrow=True)
-    return df.withColumn(out, rule(F.col(col)))
-
-
 def survey_gender_udf(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The gender labels through a user-supplied row function."""
+    """The gender labels through a user-supplied row function (Arrow-batched, no catalog entry)."""
     survey = load(spark, sf_dir, "survey_responses").select("response_id", "gender")
-    return label_with_udf(survey, "gender", "gender_label")
+    return apply_udf(survey, "gender", parse_gender, StringType(), "gender_label")
 
 
 GENDER_UDF_NAME = "parse_gender_udf"
 
 
-def register_udf(spark: SparkSession, name: str, fn, return_type) -> bool:
-    """Registers ``fn`` under ``name`` in the session function catalog; returns whether the catalog lists it."""
-    spark.udf.register(name, F.udf(fn, return_type, useArrow=True))
-    return spark.catalog.functionExists(name)
-
-
 def survey_gender_sql_udf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gender labels through ``parse_gender_udf``, registered in the catalog and called from SQL text."""
     if not register_udf(spark, GENDER_UDF_NAME, parse_gender, StringType()):
