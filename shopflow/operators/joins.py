@@ -129,16 +129,22 @@ def match_wildcards(df: DataFrame, col: str, rules: DataFrame, out: str = "match
     return df.withColumn(out, F.coalesce(hit & F.col(col).isNotNull(), F.lit(False)))
 
 
-def memberships(groups: DataFrame, group_col: str, members_col: str, member: str = "member") -> DataFrame:
-    """Distinct ``(group, member)`` pairs from a list column; null and empty lists give none."""
-    return groups.select(group_col, F.explode(members_col).alias(member)).where(F.col(member).isNotNull()).distinct()
+def memberships(groups: DataFrame, group_col: str, members_col: str, member: str = "member",
+                distinct: bool = True) -> DataFrame:
+    """``(group, member)`` pairs from a list column, distinct unless told otherwise; null and empty lists give none.
+
+    Callers that only count distinct groups or members downstream pass ``distinct=False`` and
+    save a shuffle.
+    """
+    pairs = groups.select(group_col, F.explode(members_col).alias(member)).where(F.col(member).isNotNull())
+    return pairs.distinct() if distinct else pairs
 
 
 def failure_summary(groups: DataFrame, states: DataFrame, group_col: str = "cluster",
                     members_col: str = "servers", member_col: str = "server", state_col: str = "state",
                     failed_value: int = 0) -> DataFrame:
     """Counts groups holding at least one failed member and the distinct failed members in any group."""
-    pairs = memberships(groups, group_col, members_col, member_col)
+    pairs = memberships(groups, group_col, members_col, member_col, distinct=False)
     failed = states.where(F.col(state_col) == failed_value).select(member_col).distinct()
     hits = pairs.join(failed, on=member_col, how="left_semi")
     return hits.agg(

@@ -37,7 +37,7 @@ SELECT DISTINCT server FROM (SELECT unnest(servers) AS server FROM server_cluste
 def cluster_member_union(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every distinct server found in any cluster's member list."""
     clusters = load(spark, sf_dir, "server_clusters")
-    return memberships(clusters, "cluster", "servers", "server").select("server").distinct()
+    return memberships(clusters, "cluster", "servers", "server", distinct=False).select("server").distinct()
 
 
 CLUSTER_SERVER_LOOKUP_SQL = """
@@ -72,7 +72,9 @@ def cluster_failure_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     states = load(spark, sf_dir, "server_states")
     comps = group_components(clusters, "cluster", "servers")
     failed = states.where(F.col("state") == FAILED_STATE).select("server").distinct()
-    failed_clusters = memberships(clusters, "cluster", "servers", "server").join(failed, "server", "left_semi")
+    failed_clusters = memberships(clusters, "cluster", "servers", "server", distinct=False).join(
+        failed, "server", "left_semi"
+    )
     failed_comps = comps.join(failed_clusters.select("cluster").distinct(), "cluster", "left_semi")
     failed_comps = failed_comps.select("component").distinct().withColumn("component_failed", F.lit(True))
     flagged = comps.join(failed_comps, "component", "left")
