@@ -283,3 +283,11 @@ def test_text_normalize_bruteforce(spark, folder):
     expected = [(rid, None, None, None, None) if c is None else
                 (rid, c.upper(), c.lower(), _title(c), c.strip(" .,!?-")) for rid, c in _comment_rows(folder)]
     assert_same_rows(comments.comment_text_normalize(spark, folder).collect(), expected)
+
+
+def test_components_without_shared_members(spark, tables):
+    # Made-up clusters that share nothing.
+    tables("server_clusters", [("b", [1, 1]), ("a", [2]), ("c", []), ("d", None)], "cluster string, servers array<bigint>")
+    folder = tables("server_states", [(2, 0)], "server bigint, state int")
+    got = sorted(tuple(r) for r in clusters.cluster_failure_components(spark, folder).collect())
+    assert got == [("a", "a", 1, True), ("b", "b", 1, False), ("c", "c", 1, False), ("d", "d", 1, False)]
