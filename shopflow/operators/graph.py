@@ -77,9 +77,8 @@ def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return current.select(F.col("src").alias("node"), F.col("dst").alias("root"))
 
 
-def group_components(groups: DataFrame, group_col: str, members_col: str) -> DataFrame:
-    """Per group: ``component``, the smallest group name linked to it through shared members,
-    and ``component_size``, the number of groups in that component.
+def component_of(groups: DataFrame, group_col: str, members_col: str) -> DataFrame:
+    """Per group: ``component``, the smallest group name linked to it through shared members.
 
     The bipartite graph is first folded onto the groups: every group holding a member is
     linked to the smallest group holding the same member.  That keeps the components, drops
@@ -92,8 +91,13 @@ def group_components(groups: DataFrame, group_col: str, members_col: str) -> Dat
     lowest = pairs.groupBy("m").agg(F.min("g").alias("low"))
     edges = pairs.join(lowest, on="m").where(F.col("g") != F.col("low"))
     edges = edges.select(F.col("g").alias("src"), F.col("low").alias("dst")).distinct()
-    roots = star_components(edges)
-    tagged = groups.select(F.col(group_col)).join(roots.withColumnRenamed("node", group_col), on=group_col, how="left")
-    tagged = tagged.withColumn("component", F.coalesce(F.col("root"), F.col(group_col)))
+    roots = star_components(edges).withColumnRenamed("node", group_col)
+    tagged = groups.select(F.col(group_col)).join(roots, on=group_col, how="left")
+    return tagged.select(group_col, F.coalesce(F.col("root"), F.col(group_col)).alias("component"))
+
+
+def group_components(groups: DataFrame, group_col: str, members_col: str) -> DataFrame:
+    """Per group: its ``component`` and ``component_size``, the number of groups in that component."""
+    tagged = component_of(groups, group_col, members_col)
     sizes = tagged.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return tagged.join(sizes, on="component").select(group_col, "component", "component_size")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.nested import first_seen_distinct, join_longs, repeat_position, rotate_left
-from shopflow.operators.graph import group_components
+from shopflow.operators.graph import component_of
 from shopflow.operators.joins import failure_summary, memberships
 from shopflow.workspace import load
 
@@ -67,21 +67,22 @@ def cluster_server_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cluster_failure_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clusters grouped into components through shared servers, flagged when any member server failed."""
+    """Clusters grouped into components through shared servers, flagged when any member server failed.
+
+    Each cluster gets its component and a flag for holding a failed server; one aggregation
+    per component then gives its size and whether any of its clusters is flagged.
+    """
     clusters = load(spark, sf_dir, "server_clusters").select("cluster", "servers")
     states = load(spark, sf_dir, "server_states")
-    comps = group_components(clusters, "cluster", "servers")
     failed = states.where(F.col("state") == FAILED_STATE).select("server").distinct()
-    failed_clusters = memberships(clusters, "cluster", "servers", "server", distinct=False).join(
-        failed, "server", "left_semi"
-    )
-    failed_comps = comps.join(failed_clusters.select("cluster").distinct(), "cluster", "left_semi")
-    failed_comps = failed_comps.select("component").distinct().withColumn("component_failed", F.lit(True))
-    flagged = comps.join(failed_comps, "component", "left")
-    return flagged.select(
-        "cluster", "component", "component_size",
-        F.coalesce(F.col("component_failed"), F.lit(False)).alias("component_failed"),
+    hit = memberships(clusters, "cluster", "servers", "server", distinct=False).join(failed, "server", "left_semi")
+    hit = hit.select("cluster").distinct().withColumn("hit", F.lit(True))
+    tagged = component_of(clusters, "cluster", "servers").join(hit, "cluster", "left")
+    per_component = tagged.groupBy("component").agg(
+        F.count(F.lit(1)).alias("component_size"),
+        F.max(F.coalesce(F.col("hit"), F.lit(False))).alias("component_failed"),
     )
+    return tagged.join(per_component, "component").select("cluster", "component", "component_size", "component_failed")
 
 
 CLUSTER_FAILOVER_ORDER_SQL = """
