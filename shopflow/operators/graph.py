@@ -56,7 +56,7 @@ def _materialize(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def star_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, root)`` for every node that has an edge; ``root`` is the smallest node of its component.
 
     Each round's edge list is written as Parquet under the shared output root, so a later
