@@ -172,6 +172,13 @@ def flights_bucketed_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, bucket_count int, bucket_column string")
 
 
+FLIGHTS_BUCKET_JOIN_SQL = """
+SELECT f.id, f.fl_date, f.op_carrier, f.op_carrier_fl_num, f.origin, f.origin_city_name, f.dest, f.dest_city_name,
+       f.crs_dep_time, f.crs_arr_time, f.distance, o.dep_time, o.wheels_on, o.taxi_in, o.arr_time, o.cancelled,
+       o.reported_at
+FROM flights f JOIN flight_ops o ON f.id = o.id"""
+
+
 def flights_bucket_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inner join of the two bucketed flight tables on id: sort-merge, no broadcast, no exchange."""
     save_flight_buckets(spark, sf_dir)
