@@ -10,11 +10,12 @@ broadcast at run time.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.workspace import session_settings
+
 # Largest side a join broadcasts without being told to: rows, and bytes of raw values.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 128 << 20
@@ -59,22 +60,6 @@ def enrich(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
     return joined
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]):
-    """Applies SQL settings for the duration of a block and restores the previous values."""
-    before = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def shuffle_join(left: DataFrame, right: DataFrame, key: str, partitions: int, target: str) -> DataFrame:
     """Inner sort-merge join on ``key`` with exactly ``partitions`` shuffle partitions, written to ``target``.
 

@@ -25,7 +25,7 @@ from shopflow.functions.dates import iso_week, parse_invoice_day
 from shopflow.functions.money import cents_to_amount, line_cents
 from shopflow.plans.weblogs import referrer_hits
 from shopflow.sources.readers import read_parquet
-from shopflow.workspace import fresh_dir, table_path
+from shopflow.workspace import default_parallelism, fresh_dir, session_settings, table_path
 
 
 def stream_path(path: str) -> str:
@@ -49,24 +49,35 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     return reader.parquet(stream_path(path))
 
 
-def run_complete(result: DataFrame, sink: str, checkpoint: str) -> None:
+def _state_settings(spark: SparkSession, state_partitions: int | None) -> dict[str, str]:
+    # A stateful query fixes its number of state partitions when it first starts (later
+    # restarts take it from the checkpoint); it follows the shuffle-partition setting, so
+    # that setting is applied while the query runs.  By default the state gets one
+    # partition per task slot of the cluster.
+    n = state_partitions or default_parallelism(spark)
+    return {"spark.sql.shuffle.partitions": str(n)}
+
+
+def run_complete(result: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> None:
     """Runs a streaming aggregate over everything available, overwriting ``sink`` with each new result."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
 
-    query = (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    spark = result.sparkSession
+    with session_settings(spark, _state_settings(spark, state_partitions)):
+        query = (
+            result.writeStream.outputMode("complete")
+            .foreachBatch(publish)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
 
 def run_append(rows: DataFrame, sink: str, checkpoint: str) -> None:
-    """Appends every arriving row to the Parquet dataset ``sink`` exactly once."""
+    """Appends every arriving row to the Parquet dataset ``sink`` exactly once (no state, no shuffle)."""
     query = (
         rows.writeStream.outputMode("append")
         .format("parquet")

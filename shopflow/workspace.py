@@ -14,6 +14,8 @@ import os
 import tempfile
 import time
 import uuid
+from collections.abc import Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,3 +84,27 @@ def database_location(spark: SparkSession, database: str) -> str:
     """
     app = spark.conf.get("spark.app.id", None) or "session"
     return f"{shared_root(spark)}/shopflow/warehouse/{app}/{database}.db"
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]):
+    """Applies SQL settings for the duration of a block and restores the previous values."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """The cluster's task slots (the context's default parallelism), or the shuffle setting without a context."""
+    sc = _context(spark)
+    if sc is not None:
+        return max(1, sc.defaultParallelism)
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
