@@ -44,7 +44,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     That holds when no edge ends at a node that itself has an edge and no node has two
     edges; both are checked in one job that stops at the first counter-example.
     """
-    sources = edges.select(F.col("src").alias("dst")).distinct()
+    sources = edges.select(F.col("src").alias("dst"))
     pointing_on = edges.join(sources, on="dst", how="left_semi").select(F.lit(1).alias("bad"))
     forked = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(F.lit(1).alias("bad"))
     return pointing_on.unionByName(forked).limit(1).count() == 0
@@ -87,10 +87,11 @@ def component_of(groups: DataFrame, group_col: str, members_col: str) -> DataFra
     member, form components alone.
     """
     pairs = groups.select(F.col(group_col).alias("g"), F.explode(members_col).alias("m"))
-    pairs = pairs.where(F.col("m").isNotNull()).distinct()
+    pairs = pairs.where(F.col("m").isNotNull())
     lowest = pairs.groupBy("m").agg(F.min("g").alias("low"))
+    # Repeated pairs only repeat edges, which the first round's small star removes.
     edges = pairs.join(lowest, on="m").where(F.col("g") != F.col("low"))
-    edges = edges.select(F.col("g").alias("src"), F.col("low").alias("dst")).distinct()
+    edges = edges.select(F.col("g").alias("src"), F.col("low").alias("dst"))
     roots = star_components(edges).withColumnRenamed("node", group_col)
     tagged = groups.select(F.col(group_col)).join(roots, on=group_col, how="left")
     return tagged.select(group_col, F.coalesce(F.col("root"), F.col(group_col)).alias("component"))
