@@ -269,3 +269,14 @@ def test_stream_paths():
     assert streams.stream_path("/data/shop/invoice_lines.parquet") == "/data/shop/{invoice_lines.parquet}"
     assert streams.stream_path("/landing/") == "/{landing}"
     assert streams.stream_path("/landing/*.parquet") == "/landing/*.parquet"
+
+
+def test_session_settings_are_restored(spark):
+    from shopflow.workspace import default_parallelism, session_settings
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.shopflow.unset.example": "x"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.conf.get("spark.sql.shopflow.unset.example", None) is None
+    assert default_parallelism(spark) >= 1
