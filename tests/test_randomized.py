@@ -111,3 +111,36 @@ def test_wildcards_match_python(spark):
     got = {r["k"]: r["matched"] for r in match_wildcards(df, "w", rules_df).collect()}
     for k, w in enumerate(words):
         assert got[k] == (w is not None and any(p.fullmatch(w) for p in pats)), (w, rules)
+
+
+def test_title_case_matches_python(spark):
+    import unicodedata
+
+    rng = random.Random(SEED + 4)
+    pieces = ["a", "B", "é", "Ö", "ß", "1", " ", "-", "'", "Ⅻ", "ǆ", "σ", "Σ", "日", "\n", "x2y"]
+    values = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 10))) for _ in range(600)] + [None]
+
+    def py(s):
+        # Letter runs get their first letter upper-cased and the rest lower-cased as one piece
+        # (so a final capital sigma at a run's end becomes a final small sigma).
+        if s is None:
+            return None
+        runs = []
+        for ch in s:
+            letter = unicodedata.category(ch).startswith("L")
+            if runs and runs[-1][0] == letter:
+                runs[-1][1].append(ch)
+            else:
+                runs.append((letter, [ch]))
+        runs = ["".join(chars) for _, chars in runs]
+        out = []
+        for run in runs:
+            if unicodedata.category(run[0]).startswith("L"):
+                out.append(run[0].upper() + run[1:].lower())
+            else:
+                out.append(run)
+        return "".join(out)
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r[0] for r in df.select(text.title_case(F.col("s"))).collect()]
+    assert got == [py(v) for v in values]
