@@ -4,10 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.llm.encoders import tokenizer_path
 from shopflow.llm.near_duplicates import near_duplicates
-from shopflow.workspace import load
+from shopflow.llm.packing import pack_documents
+from shopflow.llm.quality_cascade import quality_verdicts
+from shopflow.llm.token_counts import token_counts
+from shopflow.workspace import fresh_dir, load
+
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its shingle count, its group of near-duplicates and whether it is the one kept."""
     return near_duplicates(load(spark, sf_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens, similar documents together."""
+    return pack_documents(load(spark, sf_dir, "documents"), tokenizer_path(TOKENIZER))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, through a cache that starts empty."""
+    return token_counts(load(spark, sf_dir, "documents"), tokenizer_path(TOKENIZER), fresh_dir(spark, "token-counts"))
+
+
+def document_quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word and line statistics of every document and whether the quality rules keep it."""
+    return quality_verdicts(load(spark, sf_dir, "documents"))
