@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +32,8 @@ def block_pairs(members: DataFrame, group: str, member: str, weight: Column, row
     """Splits groups of any size into bounded sub-groups in which every two members of a group still meet.
 
     A group is cut into blocks of about ``rows`` members and ``weight_limit`` total weight, by a
-    hash of the member.  Each output row places a member in one sub-group ``(group, low, high)``
-    made of the blocks ``low`` and ``high``; ``block`` is the member's own block.  A group of one
-    block gives the single sub-group ``(0, 0)``.
+    hash of the member.  Each output row places a member in one sub-group ``(group, low, high)``:
+    members of the same ``block`` meet where ``low`` equals ``high``, others where they differ.
     """
     sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.sum(weight).alias("_w"))
     sizes = sizes.where(F.col("_n") > 1).select(
@@ -41,8 +41,11 @@ def block_pairs(members: DataFrame, group: str, member: str, weight: Column, row
         F.greatest(F.ceil(F.col("_n") / rows), F.ceil(F.col("_w") / weight_limit), F.lit(1)).cast("int").alias("_blocks"),
     )
     placed = members.join(keyed_side(sizes), group).withColumn("block", F.pmod(F.xxhash64(member, F.lit(17)), "_blocks").cast("int"))
-    others = F.when(F.col("_blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda i: i != F.col("block"))
-    )
-    met = placed.withColumn("_other", F.explode(others))
+    met = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     return met.withColumns({"low": F.least("block", "_other"), "high": F.greatest("block", "_other")}).drop("_blocks", "_other")
+
+
+def meeting(blocks: np.ndarray) -> np.ndarray:
+    """Which members of one sub-group of ``block_pairs`` are to be compared there, as a symmetric matrix."""
+    across = blocks[:, None] != blocks[None, :]
+    return across if across.any() else ~np.eye(len(blocks), dtype=bool)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import block_pairs, keyed_side, stored
+from shopflow.llm.common import block_pairs, keyed_side, meeting, stored
 from shopflow.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -142,7 +142,7 @@ def _forest(percent: int):
         sets = [shingles(t, hashes) for t in group.column("text").to_pylist()]
         minima = np.stack([signature(s) for s in sets])
         likely = np.stack([(minima == row).mean(axis=1) for row in minima]) >= percent / 100 - SIGNATURE_MARGIN
-        np.fill_diagonal(likely, False)
+        likely &= meeting(group.column("block").to_numpy())
         near = np.flatnonzero(likely.any(axis=1))
         if not len(near):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
@@ -177,9 +177,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     loose = components(bands.join(keyed_side(lowest.select("band", "low")), "band").select("id", "low"))
 
     members = loose.join(classes.select(F.col("id").alias("node"), "n"), "node").select(F.col("root").alias("cluster"), F.col("node").alias("id"), "n")
-    met = block_pairs(members, "cluster", "id", F.col("n"), BLOCK_DOCS, BLOCK_SHINGLES).select("id", "cluster", "low", "high")
+    met = block_pairs(members, "cluster", "id", F.col("n"), BLOCK_DOCS, BLOCK_SHINGLES).select("id", "cluster", "low", "high", "block")
     groups = met.join(rows, "id").groupBy("cluster", "low", "high")
-    roots_of = components(groups.applyInArrow(_forest(percent), "a long, b long"))
+    roots_of = components(stored(groups.applyInArrow(_forest(percent), "a long, b long"), "links"))
 
     named = classes.select("digest", "id").join(roots_of, F.col("id") == F.col("node"), "left")
     named = named.select("digest", F.coalesce("root", "id").alias("component"))

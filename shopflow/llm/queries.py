@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.llm.encoders import tokenizer_path
+from shopflow.llm.mixing import mix_documents
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.quality_cascade import quality_verdicts
 from shopflow.llm.token_counts import token_counts
+from shopflow.llm.vector_duplicates import vector_duplicates
+from shopflow.llm.web_archive import read_archives, write_archives
+from shopflow.llm.web_text import extract_main_text
 from shopflow.workspace import fresh_dir, load
 
 TOKENIZER = "byte_bpe_50k.json"
 
+#: A document's place in the mix: the family of its source (its name without the number), language and source.
+MIX_LEVELS = ["regexp_extract(source, '^[^0-9]*', 0)", "lang", "source"]
+#: Families and sources share alike; English takes half of the mix where all four languages have enough.
+MIX_WEIGHTS = ["1", "if(path[1] = 'en', 3, 1)", "1"]
+
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its shingle count, its group of near-duplicates and whether it is the one kept."""
@@ -32,3 +41,23 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word and line statistics of every document and whether the quality rules keep it."""
     return quality_verdicts(load(spark, sf_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Half of two passes over all tokens, mixed by source family, language and source."""
+    return mix_documents(load(spark, sf_dir, "documents"), MIX_LEVELS, MIX_WEIGHTS, share=0.5, epochs=2)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All pages written to web archives and read back, one row per record."""
+    return read_archives(write_archives(load(spark, sf_dir, "pages"), fresh_dir(spark, "archives")))
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(load(spark, sf_dir, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per embedding: its links to others of its label and its group of near-duplicates."""
+    return vector_duplicates(load(spark, sf_dir, "embeddings"))
