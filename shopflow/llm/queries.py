@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.llm.encoders import tokenizer_path
 from shopflow.llm.mixing import mix_documents
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.packing import pack_documents
+from shopflow.llm.private_data import find_private_data
 from shopflow.llm.quality_cascade import quality_verdicts
+from shopflow.llm.quality_model import fit_quality, with_statistics
 from shopflow.llm.token_counts import token_counts
 from shopflow.llm.vector_duplicates import vector_duplicates
 from shopflow.llm.web_archive import read_archives, write_archives
 from shopflow.llm.web_text import extract_main_text
 from shopflow.workspace import fresh_dir, load
 
+#: Every fifth document, by the checksum of its id, never takes part in learning.
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
+#: Documents that score at least this are good.
+LEAST_QUALITY = 0.3
+
 TOKENIZER = "byte_bpe_50k.json"
 
 #: A document's place in the mix: the family of its source (its name without the number), language and source.
@@ -61,3 +69,16 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per embedding: its links to others of its label and its group of near-duplicates."""
     return vector_duplicates(load(spark, sf_dir, "embeddings"))
+
+
+def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score per document, learned from the labelled documents that are not held out."""
+    docs, labels = load(spark, sf_dir, "documents").select("doc_id", "text"), load(spark, sf_dir, "labels")
+    model = fit_quality(docs, labels.where(f"NOT ({HELD_OUT})"))
+    scored = with_statistics(docs).select("doc_id", F.expr(HELD_OUT).alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def document_private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    return find_private_data(load(spark, sf_dir, "documents"))
