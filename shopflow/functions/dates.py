@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns take the whole text: \z, unlike $, does not pass over a final line break.
 # Invoice timestamps: two-digit day and month, four-digit year, one- or two-digit hour, dot,
 # two-digit minutes, e.g. "01-12-2010 8.26".
-INVOICE_DATE_PATTERN = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{1,2})\.([0-9]{2})$"
+INVOICE_DATE_PATTERN = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{1,2})\.([0-9]{2})\z"
 
 # Slash dates with optional leading zeros and a four-digit year, e.g. "4/5/2020".
-SLASH_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+SLASH_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 # A split date part that reads as a whole number: optional sign and ASCII digits,
 # surrounded by optional white space.
@@ -62,11 +63,6 @@ def parse_slash_date(text: Column) -> Column:
     return F.when(ok, ts.cast("date"))
 
 
-def parse_date(text: Column, fmt: str) -> Column:
-    """Text to date by a Spark datetime pattern; null when the text does not fit."""
-    return F.try_to_date(text, fmt)
-
-
 def integer_part(text: Column) -> Column:
     """A text part as an integer: trimmed, optional sign, digits; otherwise null (also when out of range)."""
     return F.when(text.rlike(INTEGER_TEXT_PATTERN), text.try_cast("int"))

@@ -11,6 +11,7 @@ as a Python row function for a UDF, and as a function registered in the session
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,15 +51,14 @@ def gender_label(answer: Column) -> Column:
     return first_matching_label(F.lower(answer), rules, GENDER_DEFAULT)
 
 
-_COMPILED = [(re.compile(_python_pattern(p)), label) for p, label in GENDER_RULES]
+def _row_function(rules: list[tuple[re.Pattern, str]], default: str) -> Callable[[str | None], str]:
+    # A closure travels to the workers by value, so they need no installed copy of this package.
+    def label_of(answer: str | None) -> str:
+        """The same labelling for one Python value; used as a row function."""
+        text = (answer or "").lower()
+        return next((label for pattern, label in rules if answer is not None and pattern.search(text)), default)
 
+    return label_of
 
-def parse_gender(answer: str | None) -> str:
-    """The same labelling for one Python value; used as a row function."""
-    if answer is None:
-        return GENDER_DEFAULT
-    text = answer.lower()
-    for pattern, label in _COMPILED:
-        if pattern.search(text):
-            return label
-    return GENDER_DEFAULT
+
+parse_gender = _row_function([(re.compile(_python_pattern(p)), label) for p, label in GENDER_RULES], GENDER_DEFAULT)

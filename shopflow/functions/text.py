@@ -30,17 +30,17 @@ def words(text: Column) -> Column:
 
 
 def title_case(text: Column) -> Column:
-    """Upper-case each letter that starts the text or follows a non-letter; lower-case other letters.
+    """Title-case each letter that starts the text or follows a non-letter; lower-case other letters.
 
     The text is cut into alternating runs of letters and non-letters; a letter run gets its
-    first letter upper-cased and the rest lower-cased, and non-letter runs are kept as they are
+    first letter title-cased and the rest as in the lower-cased run, and non-letter runs are kept as they are
     (so numerals with case forms, such as Roman numerals, stay unchanged).
     """
     runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
     styled = F.transform(
         runs,
         lambda r: F.when(
-            r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
+            r.rlike(r"^\p{L}"), F.concat(F.initcap(F.left(r, F.lit(1))), F.substr(F.lower(r), F.length(F.lower(F.left(r, F.lit(1)))) + 1))
         ).otherwise(r),
     )
     return F.array_join(styled, "")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.operators.joins import with_own_shuffle
 from shopflow.workspace import fresh_dir
 
 
@@ -23,7 +24,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     low = both.groupBy("src").agg(F.min("dst").alias("m"))
     low = low.withColumn("m", F.least("m", "src"))
-    out = both.where(F.col("dst") > F.col("src")).join(low, on="src")
+    out = both.where(F.col("dst") > F.col("src")).join(with_own_shuffle(low), on="src")
     # Repeated edges are harmless here; the small star that follows removes them.
     return out.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
 
@@ -31,7 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
     low = oriented.groupBy("src").agg(F.min("dst").alias("m"))
-    joined = oriented.join(low, on="src")
+    joined = oriented.join(with_own_shuffle(low), on="src")
     leaves = joined.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     centers = joined.select(F.col("src"), F.col("m").alias("dst"))
     out = leaves.unionByName(centers).where(F.col("src") != F.col("dst"))
@@ -90,7 +91,7 @@ def component_of(groups: DataFrame, group_col: str, members_col: str) -> DataFra
     pairs = pairs.where(F.col("m").isNotNull())
     lowest = pairs.groupBy("m").agg(F.min("g").alias("low"))
     # Repeated pairs only repeat edges, which the first round's small star removes.
-    edges = pairs.join(lowest, on="m").where(F.col("g") != F.col("low"))
+    edges = pairs.join(with_own_shuffle(lowest), on="m").where(F.col("g") != F.col("low"))
     edges = edges.select(F.col("g").alias("src"), F.col("low").alias("dst"))
     roots = star_components(edges).withColumnRenamed("node", group_col)
     tagged = groups.select(F.col(group_col)).join(roots, on=group_col, how="left")
@@ -101,4 +102,4 @@ def group_components(groups: DataFrame, group_col: str, members_col: str) -> Dat
     """Per group: its ``component`` and ``component_size``, the number of groups in that component."""
     tagged = component_of(groups, group_col, members_col)
     sizes = tagged.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return tagged.join(sizes, on="component").select(group_col, "component", "component_size")
+    return tagged.join(with_own_shuffle(sizes), on="component").select(group_col, "component", "component_size")

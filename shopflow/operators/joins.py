@@ -21,6 +21,15 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
+def with_own_shuffle(df: DataFrame) -> DataFrame:
+    """An aggregate made ready to meet a skewed table in a join.
+
+    Adaptive execution splits a hot key only when both join inputs come straight from a shuffle;
+    spreading the (small) aggregate first gives the join a shuffle of its own.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def small_enough(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                  max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` of values.

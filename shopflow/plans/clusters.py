@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions.nested import first_seen_distinct, join_longs, repeat_position, rotate_left
+from shopflow.functions.nested import first_seen_distinct, insert_at, join_longs, repeat_position, rotate_left, set_at
 from shopflow.operators.graph import component_of
-from shopflow.operators.joins import failure_summary, memberships
+from shopflow.operators.joins import failure_summary, memberships, with_own_shuffle
 from shopflow.workspace import load
 
 FAILED_STATE = 0
@@ -82,7 +82,7 @@ def cluster_failure_components(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("component_size"),
         F.max(F.coalesce(F.col("hit"), F.lit(False))).alias("component_failed"),
     )
-    return tagged.join(per_component, "component").select("cluster", "component", "component_size", "component_failed")
+    return tagged.join(with_own_shuffle(per_component), "component").select("cluster", "component", "component_size", "component_failed")
 
 
 CLUSTER_FAILOVER_ORDER_SQL = """
@@ -115,3 +115,20 @@ def cluster_failover_order(spark: SparkSession, sf_dir: str) -> DataFrame:
         join_longs(rotation).alias("rotation"),
         join_longs(F.reverse(rotation)).alias("failover"),
     )
+
+
+CLUSTER_MEMBER_EDIT_SQL = """
+WITH e AS (
+  SELECT cluster, [10] || (CASE WHEN len(servers) > 0 THEN [100] || servers[2:] ELSE servers END) || [200] AS edited
+  FROM server_clusters WHERE servers IS NOT NULL)
+SELECT cluster, CAST(unnest(range(len(edited))) AS INTEGER) AS position, unnest(edited) AS server FROM e"""
+
+
+def cluster_member_edit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per cluster and position: its member list with the first member replaced by server 100, server 200
+    added at the end and server 10 inserted in front; a null list gives no rows.
+    """
+    replaced = set_at(F.col("servers"), 0, F.lit(100).cast("bigint"))
+    edited = insert_at(F.concat(replaced, F.array(F.lit(200).cast("bigint"))), 0, F.lit(10).cast("bigint"))
+    clusters = load(spark, sf_dir, "server_clusters")
+    return clusters.select("cluster", F.posexplode(edited).alias("position", "server"))

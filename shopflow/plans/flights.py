@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.dates import parse_slash_date
@@ -10,7 +10,7 @@ from shopflow.operators.joins import join_bucketed, shuffle_join
 from shopflow.sources.catalog import bucket_spec, describe_tables, ensure_database, save_bucketed, save_table
 from shopflow.sources.readers import read_avro, read_csv, read_json, read_table
 from shopflow.sources.writers import partition_profile, write_avro, write_partitioned
-from shopflow.workspace import database_location, fresh_dir, load
+from shopflow.workspace import database_location, default_parallelism, fresh_dir, load
 
 # Declared flight schedule schema; dates are read with pattern M/d/y.
 FLIGHTS_DDL = (
@@ -33,8 +33,13 @@ SHUFFLE_PARTITIONS = 3
 # ---------------------------------------------------------------- loads
 
 def load_flights_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headed flight CSV files (glob allowed) with the declared schema; the first bad record fails the run."""
-    return read_csv(spark, path, schema=FLIGHTS_DDL, header=True, mode="FAILFAST", date_format=FLIGHT_DATE_FORMAT)
+    """Headed flight CSV files (glob allowed) with the declared schema; the first bad record fails the run.
+
+    Every field is read whatever columns the caller selects, so a bad one never goes unnoticed.
+    """
+    flights = read_csv(spark, path, schema=FLIGHTS_DDL, header=True, mode="FAILFAST", date_format=FLIGHT_DATE_FORMAT)
+    every_field = F.array(*[F.col(c).cast("string") for c in flights.columns])
+    return flights.where(F.size(every_field) > 0)
 
 
 def load_flights_json(spark: SparkSession, path: str) -> DataFrame:
@@ -42,21 +47,23 @@ def load_flights_json(spark: SparkSession, path: str) -> DataFrame:
     return read_json(spark, path, schema=FLIGHTS_DDL, date_format=FLIGHT_DATE_FORMAT)
 
 
-FLIGHT_COLUMNS = [
-    "id", "fl_date", "op_carrier", "op_carrier_fl_num", "origin", "origin_city_name", "dest", "dest_city_name",
-    "crs_dep_time", "crs_arr_time", "distance",
-]
+#: Schedule columns and the types that inference gives them.
+FLIGHT_COLUMNS = {
+    "id": "bigint", "fl_date": "string", "op_carrier": "string", "op_carrier_fl_num": "bigint", "origin": "string",
+    "origin_city_name": "string", "dest": "string", "dest_city_name": "string", "crs_dep_time": "bigint",
+    "crs_arr_time": "bigint", "distance": "bigint",
+}
 
 
 def read_flights_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Flight JSON lines with inferred types (whole numbers as bigint, dates left as text), in schedule column order.
 
     Inference lists keys alphabetically; known flight columns are put back in schedule
-    order and any other keys follow.
+    order and any other keys follow.  A known column that no record fills is null throughout.
     """
     df = read_json(spark, path)
-    known = [c for c in FLIGHT_COLUMNS if c in df.columns]
-    return df.select(*known, *[c for c in df.columns if c not in known])
+    known = [F.col(c) if c in df.columns else F.lit(None).cast(kind).alias(c) for c, kind in FLIGHT_COLUMNS.items()]
+    return df.select(*known, *[c for c in df.columns if c not in FLIGHT_COLUMNS])
 
 
 def join_flight_reports(spark: SparkSession, flights_path: str, ops_path: str,
@@ -116,7 +123,8 @@ def flights_json_partitioned_export(spark: SparkSession, sf_dir: str) -> DataFra
     target = fresh_dir(spark, "flights_json")
     write_partitioned(load(spark, sf_dir, "flights"), target, "json", ["op_carrier", "origin"],
                       max_records=MAX_ROWS_PER_FILE)
-    return read_json(spark, target, schema=PARTITIONED_EXPORT_SCHEMA)
+    # Directory names cannot tell empty text from null; carriers and origins are never null.
+    return read_json(spark, target, schema=PARTITIONED_EXPORT_SCHEMA).fillna("", ["op_carrier", "origin"])
 
 
 def flights_partition_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -147,8 +155,9 @@ def flights_catalog_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
 def save_flight_buckets(spark: SparkSession, sf_dir: str, buckets: int = BUCKETS) -> None:
     """Saves flights as my_db.flight_data1 and flight_ops as my_db.flight_data2, bucketed on id."""
     ensure_database(spark, BUCKET_DB, database_location(spark, BUCKET_DB))
-    save_bucketed(load(spark, sf_dir, "flights"), f"{BUCKET_DB}.flight_data1", "id", buckets)
-    save_bucketed(load(spark, sf_dir, "flight_ops"), f"{BUCKET_DB}.flight_data2", "id", buckets)
+    spread = -(-default_parallelism(spark) // buckets)  # every task slot takes part in the write
+    save_bucketed(load(spark, sf_dir, "flights"), f"{BUCKET_DB}.flight_data1", "id", buckets, files_per_bucket=spread)
+    save_bucketed(load(spark, sf_dir, "flight_ops"), f"{BUCKET_DB}.flight_data2", "id", buckets, files_per_bucket=spread)
 
 
 FLIGHTS_BUCKETED_TABLES_SQL = """
@@ -185,3 +194,49 @@ def flights_bucket_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     left = read_table(spark, f"{BUCKET_DB}.flight_data1")
     right = read_table(spark, f"{BUCKET_DB}.flight_data2")
     return join_bucketed(left, right, "id")
+
+
+# ---------------------------------------------------------------- punctuality
+
+FLIGHT_PUNCTUALITY_REPORT_SQL = """
+WITH f AS (
+  SELECT id, any_value(op_carrier) AS op_carrier, any_value(crs_dep_time) AS d, any_value(crs_arr_time) AS a,
+         any_value(CASE WHEN regexp_full_match(fl_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                        THEN TRY_CAST(try_strptime(fl_date, '%m/%d/%Y') AS DATE) END) AS day
+  FROM flights GROUP BY id
+), o AS (
+  SELECT * FROM flight_ops QUALIFY row_number() OVER (PARTITION BY id ORDER BY reported_at DESC, cancelled DESC,
+    dep_time DESC NULLS LAST, wheels_on DESC NULLS LAST, taxi_in DESC NULLS LAST, arr_time DESC NULLS LAST) = 1
+), m AS (
+  SELECT f.*, o.id AS report, o.cancelled, dep_time // 100 * 60 + dep_time % 100 - d // 100 * 60 - d % 100 AS late_d,
+         arr_time // 100 * 60 + arr_time % 100 - a // 100 * 60 - a % 100 AS late_a
+  FROM f LEFT JOIN o ON f.id = o.id WHERE day IS NOT NULL)
+SELECT op_carrier, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS flights, count(report) AS reported,
+       count(*) FILTER (WHERE cancelled = 1) AS cancelled, avg((late_d + 2160) % 1440 - 720) AS avg_dep_delay,
+       avg((late_a + 2160) % 1440 - 720) AS avg_arr_delay
+FROM m GROUP BY ALL"""
+
+
+def _minutes_late(planned: str, actual: str) -> Column:
+    """Minutes from one ``hhmm`` time to the other, taking the shorter way across midnight."""
+    minutes = lambda time: F.floor(F.col(time) / 100) * 60 + F.col(time) % 100
+    return F.pmod(minutes(actual) - minutes(planned) + 720, F.lit(1440)) - 720
+
+
+def flight_punctuality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per carrier and month: flights, those reported and cancelled, and mean departure and arrival delay.
+
+    Each flight counts once, with its latest report.
+    """
+    flights = load(spark, sf_dir, "flights").select("id", "fl_date", "op_carrier", "crs_dep_time", "crs_arr_time")
+    dated = flights.dropDuplicates(["id"]).withColumn("month", F.trunc(parse_slash_date(F.col("fl_date")), "month"))
+    latest = F.max(F.struct("reported_at", "cancelled", "dep_time", "wheels_on", "taxi_in", "arr_time")).alias("report")
+    reports = load(spark, sf_dir, "flight_ops").groupBy("id").agg(latest).select("id", "report.*")
+    joined = dated.where(F.col("month").isNotNull()).join(reports, "id", "left")
+    return joined.groupBy("op_carrier", "month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count("reported_at").alias("reported"),
+        F.count_if(F.col("cancelled") == 1).alias("cancelled"),
+        F.avg(_minutes_late("crs_dep_time", "dep_time")).alias("avg_dep_delay"),
+        F.avg(_minutes_late("crs_arr_time", "arr_time")).alias("avg_arr_delay"),
+    )

@@ -10,7 +10,7 @@ own names; the tests run it on DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.dates import iso_week, parse_invoice_day, parse_invoice_timestamp
@@ -172,7 +172,7 @@ def invoice_global_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sum("unit_price").alias("p"),
     )
     return per_invoice.agg(
-        F.sum("n").alias("record_count"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("record_count"),
         F.sum("q").alias("total_quantity"),
         (F.sum("p") / F.sum("n")).alias("avg_price"),
         F.count(F.lit(1)).alias("distinct_invoices"),
@@ -369,3 +369,32 @@ def invoice_lines_cleanse(spark: SparkSession, sf_dir: str) -> DataFrame:
     cleanse_invoice_lines(load(spark, sf_dir, "invoice_lines"), clean, quarantine,
                           f"{fresh_dir(spark, 'invoice_lines_load')}/lines")
     return read_table(spark, clean)
+
+
+# ---------------------------------------------------------------- customers
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT customer_id, date_trunc('month', {_SQL_DAY}) AS m FROM invoice_lines
+  WHERE quantity > 0 AND customer_id IS NOT NULL AND {_SQL_DAY} IS NOT NULL
+), c AS (SELECT customer_id, m, min(m) OVER (PARTITION BY customer_id) AS cohort FROM p),
+a AS (SELECT cohort, CAST(date_diff('month', cohort, m) AS INTEGER) AS month_offset, count(*) AS n FROM c GROUP BY ALL)
+SELECT CAST(cohort AS DATE) AS cohort_month, month_offset, n AS active_customers,
+       n / max(n) FILTER (WHERE month_offset = 0) OVER (PARTITION BY cohort) AS retention
+FROM a"""
+
+
+def customer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per month of first purchase and months since then: the customers who bought again, and their share.
+
+    Lines shrink to distinct customers and date texts before any date is parsed.
+    """
+    lines = load(spark, sf_dir, "invoice_lines").where("quantity > 0 AND customer_id IS NOT NULL")
+    month = F.trunc(parse_invoice_day(F.col("invoice_date")), "month")
+    bought = lines.select("customer_id", "invoice_date").distinct().select("customer_id", month.alias("m"))
+    months = bought.where(F.col("m").isNotNull()).distinct()
+    cohorts = months.withColumn("cohort_month", F.min("m").over(Window.partitionBy("customer_id")))
+    offset = (F.year("m") - F.year("cohort_month")) * 12 + F.month("m") - F.month("cohort_month")
+    active = cohorts.groupBy("cohort_month", offset.alias("month_offset")).agg(F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("retention", F.col("active_customers") / size)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions.nested import distinct_keys, entry_value, last_entry_per_key
+from shopflow.functions.nested import distinct_keys, entry_value, last_entry_per_key, upsert_entries
 from shopflow.operators.aggregates import duration_stats
 from shopflow.workspace import load
 
@@ -93,3 +93,18 @@ def session_attribute_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     views = load(spark, sf_dir, "view_sessions").select("session_id", "start_time", "attributes")
     kept = last_entry_per_key(F.col("attributes"))
     return views.select("session_id", "start_time", F.inline(kept)).select("session_id", "start_time", "key", "value")
+
+
+SESSION_ATTRIBUTE_UPSERT_SQL = f"""
+SELECT * FROM ({SESSION_ATTRIBUTE_ROWS_SQL}) WHERE key NOT IN ('channel', 'device')
+UNION ALL SELECT session_id, start_time, 'device', 'desktop' FROM view_sessions
+UNION ALL SELECT session_id, start_time, 'channel', 'app' FROM view_sessions"""
+
+
+def session_attribute_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per event and attribute after setting channel to web, device to desktop and channel to app."""
+    views = load(spark, sf_dir, "view_sessions").select("session_id", "start_time", "attributes")
+    entries = F.coalesce("attributes", F.array().cast(views.schema["attributes"].dataType))
+    first = upsert_entries(entries, {"channel": F.lit("web"), "device": F.lit("desktop")})
+    updated = upsert_entries(first, {"channel": F.lit("app")})
+    return views.select("session_id", "start_time", F.inline(updated)).select("session_id", "start_time", "key", "value")

@@ -48,9 +48,10 @@ def run_sql(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
 
 
 def survey_under40_by_country_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The under-40 count per country, as SQL text over the survey registered as view ``survey_tbl``."""
+    """The under-40 count per country, as SQL text over the survey registered as a view."""
     survey = load(spark, sf_dir, "survey_responses")
-    return run_sql(spark, UNDER40_VIEW_SQL.format(view="survey_tbl"), survey_tbl=survey)
+    view = fresh_name("survey_tbl")  # never replaces a view of the caller's
+    return run_sql(spark, UNDER40_VIEW_SQL.format(view=view), **{view: survey})
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -37,8 +37,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
         reader = reader.option("dateFormat", date_format)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
+    reader = reader.option("escape", '"')  # a quote inside quoted text is doubled
     if multiline:
-        reader = reader.option("multiLine", True).option("escape", '"')
+        reader = reader.option("multiLine", True)
     for key, value in (extra or {}).items():
         reader = reader.option(key, value)
     return reader.csv(path)

@@ -64,13 +64,14 @@ def write_report(df: DataFrame, directory: str, prefix: str, now: _dt.datetime |
 
 
 def partition_profile(df: DataFrame, partitions: int) -> DataFrame:
-    """Rows per partition as read (``before``) and after an even round-robin spread (``after``)."""
+    """Rows per partition as read (``before``) and after an even round-robin spread (``after``, empty ones included)."""
     before = df.select(F.spark_partition_id().alias("partition_id")).groupBy("partition_id").count()
     after = (
         df.repartition(partitions)
-        .select(F.spark_partition_id().alias("partition_id"))
+        .select(F.spark_partition_id().alias("partition_id"), F.lit(1).alias("n"))
+        .unionByName(df.sparkSession.range(partitions).select(F.col("id").cast("int").alias("partition_id"), F.lit(0).alias("n")))
         .groupBy("partition_id")
-        .count()
+        .agg(F.sum("n").alias("count"))
     )
     return before.select(F.lit("before").alias("stage"), "partition_id", F.col("count").alias("row_count")).unionByName(
         after.select(F.lit("after").alias("stage"), "partition_id", F.col("count").alias("row_count"))

@@ -37,14 +37,14 @@ def test_iso_week_mixes_with_calendar_year(spark):
 
 
 def test_people_parts_and_year_pivot(spark):
-    rows = [("28", "1", "2002"), ("23", "5", "81"), ("12", "12", "6"), ("7", "8", "63"), ("1", "1", "20"),
+    rows = [("14", "3", "2011"), ("30", "9", "77"), ("2", "6", "9"), ("19", "10", "58"), ("1", "1", "20"),
             ("1", "1", "21"), ("30", "2", "1990"), ("1", "13", "1990"), (None, "1", "1990"), ("1", "1", "19x6"),
             ("1", "1", " 1984 "), ("01", "02", "N/A"), ("0", "1", "1990"), ("+5", "1", "1990")]
     df = spark.createDataFrame(rows, "d string, m string, y string")
     y = dates.expand_year(dates.integer_part(F.col("y")))
     out = df.select(dates.date_from_parts(y, dates.integer_part(F.col("m")), dates.integer_part(F.col("d"))))
     got = [r[0] for r in out.collect()]
-    assert got == [dt.date(2002, 1, 28), dt.date(1981, 5, 23), dt.date(2006, 12, 12), dt.date(1963, 8, 7),
+    assert got == [dt.date(2011, 3, 14), dt.date(1977, 9, 30), dt.date(2009, 6, 2), dt.date(1958, 10, 19),
                    dt.date(2020, 1, 1), dt.date(1921, 1, 1), None, None, None, None, dt.date(1984, 1, 1), None,
                    None, dt.date(1990, 1, 5)]
 
@@ -99,7 +99,7 @@ def test_case_forms(spark):
     df = one_col(spark, ["hello wORLD-foo 3rd o'neil ß", "..!-  keep - this?. ", None])
     got = df.select(F.upper("s"), text.title_case(F.col("s")), text.strip_chars(F.col("s"))).collect()
     assert got[0][0] == "HELLO WORLD-FOO 3RD O'NEIL SS"
-    assert got[0][1] == "Hello World-Foo 3Rd O'Neil SS"
+    assert got[0][1] == "Hello World-Foo 3Rd O'Neil Ss"
     assert got[1][2] == "keep - this"
     assert tuple(got[2]) == (None, None, None)
 
@@ -194,3 +194,15 @@ def test_attribute_upsert(spark):
     assert got[0][0] == {"device": "android", "os": "a"}
     assert [tuple(e) for e in got[0][1]] == [("device", "android"), ("os", "b"), ("region", "eu")]
     assert got[1][0] == {} and [tuple(e) for e in got[1][1]] == [("os", "b"), ("region", "eu")]
+
+
+def test_dates_take_the_whole_text(spark):
+    got = one_col(spark, ["01-12-2010 8.26\n", "01-12-2010 8.26"]).select(dates.parse_invoice_day(F.col("s"))).collect()
+    assert [r[0] for r in got] == [None, dt.date(2010, 12, 1)]
+    got = one_col(spark, ["4/5/2020\n", "4/5/2020"]).select(dates.parse_slash_date(F.col("s"))).collect()
+    assert [r[0] for r in got] == [None, dt.date(2020, 4, 5)]
+
+
+def test_title_case_mappings(spark):
+    got = one_col(spark, ["ßa", "ΑΣ", "ǆo x", "o'NEIL"]).select(text.title_case(F.col("s"))).collect()
+    assert [r[0] for r in got] == ["Ssa", "Ας", "ǅo X", "O'Neil"]

@@ -9,6 +9,9 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+
+from shopflow.plans.flights import load_flights_csv, read_flights_inferred
+from shopflow.sources.writers import partition_profile
 from pyspark.sql import functions as F
 
 from shopflow.plans import flights, invoices, sessions, survey
@@ -280,3 +283,27 @@ def test_session_settings_are_restored(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert spark.conf.get("spark.sql.shopflow.unset.example", None) is None
     assert default_parallelism(spark) >= 1
+
+
+def test_strict_csv_keeps_quotes_and_checks_every_field(spark, tmp_path):
+    # Made-up flights: a city name with quotes and a comma, then a record with a bad flight number.
+    head = "id,fl_date,op_carrier,op_carrier_fl_num,origin,origin_city_name,dest,dest_city_name,crs_dep_time,crs_arr_time,distance\n"
+    good = '1,3/4/2019,QX,12,AAA,"The ""Hub"", MA",BBB,Town,900,1000,50\n'
+    (tmp_path / "good.csv").write_text(head + good)
+    (tmp_path / "bad.csv").write_text(head + good + "2,3/4/2019,QX,twelve,AAA,Town,BBB,Town,900,1000,50\n")
+    assert load_flights_csv(spark, str(tmp_path / "good.csv")).first()["origin_city_name"] == 'The "Hub", MA'
+    bad = load_flights_csv(spark, str(tmp_path / "bad.csv"))
+    for read in (bad.count, bad.select("id").collect):
+        with pytest.raises(Exception, match="(?i)malformed"):
+            read()
+
+
+def test_json_column_that_no_record_fills_is_null(spark, tmp_path):
+    (tmp_path / "f.json").write_text('{"id": 1, "origin": "AAA"}\n')
+    flights = read_flights_inferred(spark, str(tmp_path / "f.json"))
+    assert flights.schema["distance"].dataType.simpleString() == "bigint" and flights.first()["distance"] is None
+
+
+def test_profile_lists_empty_partitions(spark):
+    after = partition_profile(spark.range(2).toDF("id"), 5).where("stage = 'after'").collect()
+    assert sorted(r["partition_id"] for r in after) == [0, 1, 2, 3, 4] and sum(r["row_count"] for r in after) == 2
