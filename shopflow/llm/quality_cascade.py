@@ -78,12 +78,14 @@ def default_rules() -> dict[str, Column]:
     }
 
 
-def ordered_rules(rows: DataFrame, rules: Mapping[str, Column], sample_rows: int = 2000) -> list[str]:
-    """Rule names by rejected documents per second, most first, measured on at most ``sample_rows`` rows.
+def ordered_rules(texts: DataFrame, rules: Mapping[str, Column], sample_rows: int = 2000) -> list[str]:
+    """Rule names by rejected documents per second, most first, measured on about ``sample_rows`` rows.
 
-    Rules of the same rate keep their given order.  An empty table leaves the order as it is.
+    Rows are drawn where they are read, so no text is moved.  Rules of the same rate keep their
+    given order.  An empty table leaves the order as it is.
     """
-    sample = stored(rows.limit(sample_rows), "rule-sample")
+    part = min(1.0, sample_rows / max(1, texts.count()))
+    sample = stored(text_statistics(texts.sample(part, seed=1)), "rule-sample")
     rates = {}
     for name, rejects in rules.items():
         began = time.perf_counter()
@@ -99,8 +101,8 @@ def quality_verdicts(docs: DataFrame, rules: Mapping[str, Column] | None = None,
     words and fails; null and repeated ids are carried along; other columns are ignored.
     """
     rules = default_rules() if rules is None else rules
-    rows = text_statistics(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")))
-    order = ordered_rules(rows, rules)
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    order, rows = ordered_rules(texts, rules), text_statistics(texts)
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     kept = ~base_failed
     for name in order:
