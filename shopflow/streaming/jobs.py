@@ -28,6 +28,9 @@ from shopflow.sources.readers import read_parquet
 from shopflow.workspace import default_parallelism, fresh_dir, session_settings, table_path
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def stream_path(path: str) -> str:
     """A path a file stream can watch, whether it names a folder or a single file.
 
@@ -41,12 +44,10 @@ def stream_path(path: str) -> str:
     return f"{head}/{{{tail}}}"
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """A Parquet file stream with a declared schema, optionally limited to ``max_files`` new files per batch."""
+def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: int = 1000) -> DataFrame:
+    """A Parquet file stream with a declared schema, taking at most ``max_files`` new files per batch."""
     reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(stream_path(path))
+    return reader.option("maxFilesPerTrigger", max_files).parquet(stream_path(path))
 
 
 def _state_settings(spark: SparkSession, state_partitions: int | None) -> dict[str, str]:
@@ -55,7 +56,8 @@ def _state_settings(spark: SparkSession, state_partitions: int | None) -> dict[s
     # that setting is applied while the query runs.  By default the state gets one
     # partition per task slot of the cluster.
     n = state_partitions or default_parallelism(spark)
-    return {"spark.sql.shuffle.partitions": str(n)}
+    # State lives in RocksDB, on disk beside the executors, so it may outgrow their memory.
+    return {"spark.sql.shuffle.partitions": str(n), "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
 
 
 def run_complete(result: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> None:

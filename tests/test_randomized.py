@@ -121,7 +121,7 @@ def test_title_case_matches_python(spark):
     values = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 10))) for _ in range(600)] + [None]
 
     def py(s):
-        # Letter runs get their first letter upper-cased and the rest lower-cased as one piece
+        # Letter runs get their first letter title-cased and the rest lower-cased as one piece
         # (so a final capital sigma at a run's end becomes a final small sigma).
         if s is None:
             return None
@@ -136,7 +136,7 @@ def test_title_case_matches_python(spark):
         out = []
         for run in runs:
             if unicodedata.category(run[0]).startswith("L"):
-                out.append(run[0].upper() + run[1:].lower())
+                out.append(run[0].title() + run.lower()[1:])
             else:
                 out.append(run)
         return "".join(out)

@@ -273,7 +273,7 @@ def _title(s):
     out, prev_letter = [], False
     for ch in s:
         is_letter = unicodedata.category(ch).startswith("L")
-        out.append((ch.upper() if not prev_letter else ch.lower()) if is_letter else ch)
+        out.append((ch.title() if not prev_letter else ch.lower()) if is_letter else ch)
         prev_letter = is_letter
     return "".join(out)
 
