@@ -144,14 +144,14 @@ def weekly_invoices_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     lines = load(spark, sf_dir, "invoice_lines").select("invoice_no", "quantity", "unit_price", "country", "invoice_date")
     lines = lines.where(F.substring("invoice_date", 7, 4) == F.lit("2010"))
-    day = parse_invoice_day(F.col("invoice_date"))
-    dated = lines.withColumn("d", day).where(F.col("d").isNotNull() & (F.year("d") == 2010))
-    dated = dated.withColumn("week_number", iso_week(F.col("d")))
+    # Unreadable dates form a group of their own, dropped by its count: a filter on the date would parse it again.
+    dated = lines.withColumn("week_number", iso_week(parse_invoice_day(F.col("invoice_date"))))
     out = dated.groupBy("country", "week_number").agg(
         approx_distinct("invoice_no").alias("num_invoices"),
         F.sum("quantity").alias("total_quantity"),
         F.sum(line_cents(F.col("quantity"), F.col("unit_price"))).alias("c"),
-    )
+        F.count("week_number").alias("readable"),
+    ).where("readable > 0")
     return out.select("country", "week_number", "num_invoices", "total_quantity",
                       cents_to_amount(F.col("c")).alias("invoice_value"))
 

@@ -1,8 +1,9 @@
-"""Catalog jobs over ``products`` and the ``wildcard_rules`` table."""
+"""Catalog jobs over ``products``: wildcard rules and products bought together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shopflow.operators.joins import match_wildcards
 from shopflow.workspace import load
@@ -25,3 +26,46 @@ def wildcard_rule_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     products = load(spark, sf_dir, "products").select("stock_code", "description")
     rules = load(spark, sf_dir, "wildcard_rules").select("rule_text")
     return match_wildcards(products, "description", rules, out="matched")
+
+
+PRODUCT_COMPANIONS_SQL = """
+WITH b AS (
+  SELECT DISTINCT invoice_no, stock_code FROM invoice_lines
+  WHERE quantity > 0 AND stock_code IN (SELECT stock_code FROM products)
+), pairs AS (
+  SELECT x.stock_code, y.stock_code AS companion, count(*) AS shared
+  FROM b x JOIN b y ON x.invoice_no = y.invoice_no AND x.stock_code <> y.stock_code GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY stock_code ORDER BY shared DESC, companion) AS place FROM pairs
+)
+SELECT r.stock_code, CAST(place AS INTEGER) AS place, companion, CAST(shared AS BIGINT) AS shared_invoices, shared / n AS share
+FROM ranked r JOIN (SELECT stock_code, count(*) AS n FROM b GROUP BY 1) t ON r.stock_code = t.stock_code
+WHERE place <= 5"""
+
+
+def companions(lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """For each catalog product, the ``k`` others most often bought on the same invoices.
+
+    An invoice's distinct products are at most the catalog, which bounds its list whatever its
+    number of lines.  Pairs are counted where they arise, so only counts per pair are shuffled.
+    """
+    bought = lines.where("quantity > 0").select("invoice_no", "stock_code").join(products.select("stock_code"), "stock_code", "left_semi")
+    baskets = bought.groupBy("invoice_no").agg(F.sort_array(F.collect_set("stock_code")).alias("codes"))
+    # Each product also meets itself: that count is the number of invoices it is on.
+    firsts = baskets.select("codes", F.posexplode("codes").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("codes", F.col("at") + 1, F.size("codes"))).alias("b"))
+    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_invoices"))
+    sides = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b"))).otherwise(
+        F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    )
+    both = counted.select("shared_invoices", F.inline(sides).alias("stock_code", "companion"))
+    own = F.max(F.when(F.col("stock_code") == F.col("companion"), F.col("shared_invoices"))).over(Window.partitionBy("stock_code"))
+    others = both.withColumn("share", F.col("shared_invoices") / own).where("stock_code != companion")
+    best_first = Window.partitionBy("stock_code").orderBy(F.desc("shared_invoices"), "companion")
+    ranked = others.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= k)
+    return ranked.select("stock_code", "place", "companion", "shared_invoices", "share")
+
+
+def product_companions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per catalog product, the five products most often bought on the same invoices."""
+    return companions(load(spark, sf_dir, "invoice_lines"), load(spark, sf_dir, "products"))

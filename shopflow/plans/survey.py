@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 from shopflow.functions.gender import gender_label, parse_gender
 from shopflow.functions.udfs import apply_udf, register_udf
 from shopflow.operators.aggregates import completeness, count_by, summarize
+from shopflow.operators.joins import maybe_broadcast
 from shopflow.sources.catalog import ensure_database, ensure_table, insert_into, save_table
 from shopflow.sources.readers import read_csv, read_table
 from shopflow.sources.writers import write_report
@@ -257,6 +258,68 @@ def senior_country_overwrite(spark: SparkSession, sf_dir: str, database: str = "
     return read_table(spark, table)
 
 
+# ---------------------------------------------------------------- clean forms
+
+# Company sizes that a spreadsheet turned into dates, and what they were.
+MANGLED_SIZES = {"25-Jun": "6-25", "5-Jan": "1-5"}
+OLDEST_AGE = 120
+
+_CLEAN_TEXT = [
+    "state", "self_employed", "family_history", "treatment", "work_interfere", "no_employees", "remote_work", "tech_company", "name", "comments",
+]
+
+
+def _sql_clean_text(column: str) -> str:
+    value = f"nullif(nullif({column}, 'NA'), '')"
+    if column == "no_employees":
+        value = f"CASE {column} WHEN '25-Jun' THEN '6-25' WHEN '5-Jan' THEN '1-5' ELSE {value} END"
+    return f"{value} AS {column}"
+
+
+SURVEY_RESPONSES_CLEANSE_SQL = f"""
+WITH forms AS (SELECT DISTINCT ON (response_id) *, regexp_replace(country, '^\\s+|\\s+$', '', 'g') AS spelling FROM survey_responses),
+labels AS (SELECT response_id, any_value(gender_label) AS gender_label FROM ({SURVEY_GENDER_NORMALIZE_SQL}) GROUP BY 1),
+names AS (
+  SELECT lower(spelling) AS k, spelling AS named FROM forms WHERE country NOT IN ('NA', '') GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY lower(spelling) ORDER BY count(*) DESC, spelling) = 1
+)
+SELECT response_id, submitted_at, CASE WHEN age BETWEEN 0 AND 120 THEN age END AS age, gender_label,
+       CASE WHEN country NOT IN ('NA', '') THEN named END AS country, {", ".join(map(_sql_clean_text, _CLEAN_TEXT[:-1]))},
+       min_income, {_sql_clean_text("comments")}
+FROM forms JOIN labels USING (response_id) LEFT JOIN names ON lower(spelling) = k"""
+
+
+def clean_forms(survey: DataFrame) -> DataFrame:
+    """One row per form, with missing values as nulls, one name per country, gender labels and true company sizes.
+
+    A country is named by the spelling that most forms use, apart from white space around it.
+    """
+    forms = survey.dropDuplicates(["response_id"])
+    present = {c: F.when(~F.col(c).isin("NA", ""), F.col(c)) for c in ["country", *_CLEAN_TEXT]}
+    spelling = F.regexp_replace(present["country"], r"(?U)^\s+|\s+\z", "")
+    counts = survey.select("response_id", spelling.alias("spelling")).where("spelling IS NOT NULL").dropDuplicates(["response_id"])
+    counts = counts.groupBy("spelling").agg(F.count(F.lit(1)).alias("n"))
+    names = counts.groupBy(F.lower("spelling").alias("_country")).agg(F.min(F.struct(-F.col("n"), "spelling")).alias("_best"))
+    named = forms.withColumn("_country", F.lower(spelling)).join(maybe_broadcast(names), "_country", "left")
+    size = present["no_employees"]
+    for mangled, true_size in MANGLED_SIZES.items():
+        size = F.when(F.col("no_employees") == mangled, true_size).otherwise(size)
+    text = {c: value.alias(c) for c, value in (present | {"no_employees": size}).items()}
+    return named.select(
+        "response_id", "submitted_at", F.when(F.col("age").between(0, OLDEST_AGE), F.col("age")).alias("age"),
+        gender_label(F.col("gender")).alias("gender_label"), F.col("_best.spelling").alias("country"),
+        *[text[c] for c in _CLEAN_TEXT[:-1]], "min_income", text["comments"],
+    )
+
+
+def survey_responses_cleanse(spark: SparkSession, sf_dir: str, database: str = "survey_db") -> DataFrame:
+    """Replaces ``survey_clean`` with the clean forms that all survey reports can start from; returns the table."""
+    ensure_database(spark, database, database_location(spark, database))
+    table = f"{database}.survey_clean"
+    save_table(clean_forms(load(spark, sf_dir, "survey_responses")), table, mode="overwrite")
+    return read_table(spark, table)
+
+
 def _new_database(spark: SparkSession, prefix: str) -> str:
     name = fresh_name(prefix)
     ensure_database(spark, name, fresh_dir(spark, name))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,41 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
+# What text must look like to become each type without losing anything, narrowest type first.
+TYPED_TEXT = {
+    "bigint": r"^(?:0|-?[1-9][0-9]*)\z",
+    "double": r"^(?:-?(?:0|[1-9][0-9]{0,14})(?:\.[0-9]{1,17})?(?:E-?[0-9]{1,3})?|NaN|-?Infinity)\z",
+    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z",
+}
+
+
+def fitting_types(texts: DataFrame, columns: list[str]) -> dict[str, str | None]:
+    """The narrowest type that every value of each text column fits; None for a column without values."""
+    if not columns:
+        return {}
+
+    def fits(column: str, kind: str) -> Column:
+        value = F.col(column)
+        return F.bool_and(F.when(value.isNotNull(), value.rlike(TYPED_TEXT[kind]) & value.try_cast(kind).isNotNull()))
+
+    found = texts.agg(*[F.array(*[fits(c, kind) for kind in TYPED_TEXT]).alias(f"_{i}") for i, c in enumerate(columns)]).first()
+    kinds = [*TYPED_TEXT, "string"]
+    return {c: None if held[0] is None else kinds[[*held, True].index(True)] for c, held in zip(columns, found)}
+
+
+def read_csv_sampled(spark: SparkSession, path: str, sampling_ratio: float = 0.0001, multiline: bool = True) -> DataFrame:
+    """Headed CSV whose column types (bigint, double, timestamp_ntz or string) are inferred from the data.
+
+    A sample of the rows shows which columns hold free text; only the others are then checked on
+    all rows.  So the types, like the rows, never depend on the sample, and every value fits its type.
+    """
+    # An empty field is null but a quoted empty one is text; a null token that no text holds keeps them apart.
+    texts = read_csv(spark, path, header=True, multiline=multiline, null_value="\uffff", extra={"inferSchema": "false"})
+    types = fitting_types(texts.sample(sampling_ratio, seed=1), texts.columns)
+    types |= fitting_types(texts, [c for c, kind in types.items() if kind != "string"])
+    return texts.select(*[F.col(c).cast(types[c] or "string").alias(c) for c in texts.columns])
+
+
 def read_csv_null_tokens(spark: SparkSession, path: str, schema: StructType | str,
                          tokens: tuple[str, ...] = ("NA", ""), multiline: bool = True) -> DataFrame:
     """Headed CSV with declared types where text exactly equal to one of ``tokens`` (and empty fields) is null."""

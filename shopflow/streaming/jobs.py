@@ -8,6 +8,8 @@ or counted twice across stops, restarts or lost executors.
 
 * Aggregates run in complete mode; every micro-batch overwrites the sink with the whole
   current result, which makes a retried batch harmless.
+* The flight status table has a row for every flight, so its batches append changed rows only,
+  and the newest row of a flight is its status.
 * The table load appends through the file sink, whose commit log makes each batch's files
   visible exactly once.
 * No watermark is set, because late events must count like any other; the state is keyed
@@ -91,6 +93,28 @@ def run_append(rows: DataFrame, sink: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def run_update(result: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Runs a streaming aggregate over everything available, appending only the rows that changed to ``sink``.
+
+    A batch that is repeated after a failure appends equal rows again; readers keep the newest row
+    of each key, so that changes nothing.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(sink)
+
+    spark = result.sparkSession
+    with session_settings(spark, _state_settings(spark, state_partitions)):
+        query = (
+            result.writeStream.outputMode("update")
+            .foreachBatch(publish)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+
 # ---------------------------------------------------------------- view time
 
 def view_time_totals(events: DataFrame) -> DataFrame:
@@ -177,6 +201,36 @@ def weekly_invoice_stream(spark: SparkSession, sf_dir: str, source: str | None =
                       cents_to_amount(F.col("value_cents")).alias("invoice_value"))
 
 
+# ---------------------------------------------------------------- flight status
+
+FLIGHT_STATUS_STREAM_SQL = """
+SELECT id, dep_time, wheels_on, taxi_in, arr_time, cancelled, reported_at, CAST(n AS BIGINT) AS report_count
+FROM (SELECT *, count(*) OVER (PARTITION BY id) AS n,
+             row_number() OVER (PARTITION BY id ORDER BY reported_at DESC NULLS LAST, cancelled DESC NULLS LAST, dep_time DESC NULLS LAST,
+                                wheels_on DESC NULLS LAST, taxi_in DESC NULLS LAST, arr_time DESC NULLS LAST) AS place
+      FROM flight_ops)
+WHERE place = 1"""
+
+
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """Per flight: ``report_count`` and its latest report; of reports of one time the greatest, null lowest."""
+    report = F.struct("reported_at", "cancelled", "dep_time", "wheels_on", "taxi_in", "arr_time")
+    return reports.groupBy("id").agg(F.count(F.lit(1)).alias("report_count"), F.max(report).alias("report"))
+
+
+def flight_status_stream(spark: SparkSession, sf_dir: str, source: str | None = None,
+                         work: str | None = None, runs: int = 2) -> DataFrame:
+    """Keeps each flight's current operation status while reports and corrections arrive in any order."""
+    source = source or table_path(sf_dir, "flight_ops")
+    work = work or fresh_dir(spark, "flight_status_stream")
+    schema = spark.read.parquet(source).schema
+    for _ in range(runs):
+        run_update(latest_reports(read_stream(spark, source, schema)), f"{work}/changes", f"{work}/checkpoint")
+    # A flight's report count only grows, so its greatest row is the newest.
+    newest = read_parquet(spark, f"{work}/changes").groupBy("id").agg(F.max(F.struct("report_count", "report")).alias("s"))
+    return newest.select("id", *[f"s.report.{c}" for c in ("dep_time", "wheels_on", "taxi_in", "arr_time", "cancelled", "reported_at")], "s.report_count")
+
+
 # ---------------------------------------------------------------- table load
 
 INVOICE_LINES_STREAM_LOAD_SQL = "SELECT * FROM invoice_lines"

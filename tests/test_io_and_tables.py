@@ -307,3 +307,25 @@ def test_json_column_that_no_record_fills_is_null(spark, tmp_path):
 def test_profile_lists_empty_partitions(spark):
     after = partition_profile(spark.range(2).toDF("id"), 5).where("stage = 'after'").collect()
     assert sorted(r["partition_id"] for r in after) == [0, 1, 2, 3, 4] and sum(r["row_count"] for r in after) == 2
+
+
+@pytest.mark.parametrize("ratio", [0.0, 0.5, 1.0])
+def test_sampled_types_do_not_depend_on_the_sample(spark, tmp_path, ratio):
+    # Invented records with values that only some samples would show.
+    text = 'n,big,part,at,code,words,none\n1,5,2,2015-01-02T03:04:05,007,"a ""b"",\n c ",\n2,99999999999,2.5,2016-01-02T03:04:05.5,8,"",\n'
+    (tmp_path / "export.csv").write_text(text)
+    df = readers.read_csv_sampled(spark, str(tmp_path / "export.csv"), sampling_ratio=ratio)
+    assert [kind for _, kind in df.dtypes] == ["bigint", "bigint", "double", "timestamp_ntz", "string", "string", "string"]
+    assert sorted(tuple(r)[:3] + tuple(r)[4:] for r in df.collect()) == [(1, 5, 2.0, "007", 'a "b",\n c ', None), (2, 99999999999, 2.5, "8", "", None)]
+
+
+def test_flight_status_does_not_depend_on_batches(spark, tmp_path, small):
+    reports = spark.read.parquet(os.path.join(small, "flight_ops.parquet"))
+    landing, work = tmp_path / "landing", str(tmp_path / "work")
+    landing.mkdir()
+    for i, part in enumerate(reports.orderBy(F.desc("reported_at")).randomSplit([0.4, 0.3, 0.3], seed=3)):
+        part.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        for f in glob.glob(str(tmp_path / f"part{i}" / "*.parquet")):
+            os.link(f, landing / f"chunk{i}.parquet")
+        result = streams.flight_status_stream(spark, small, source=str(landing), work=work, runs=1)
+    assert_same_rows(result.collect(), streams.flight_status_stream(spark, small).collect())

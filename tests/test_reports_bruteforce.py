@@ -290,3 +290,34 @@ def test_components_without_shared_members(spark, tables):
     folder = tables("server_states", [(2, 0)], "server bigint, state int")
     got = sorted(tuple(r) for r in clusters.cluster_failure_components(spark, folder).collect())
     assert got == [("a", "a", 1, True), ("b", "b", 1, False), ("c", "c", 1, False), ("d", "d", 1, False)]
+
+
+def test_visits_end_after_thirty_idle_minutes(spark, tables):
+    line = '{} - - [{}] "GET {} HTTP/1.1" 200 5 "-" "agent"'
+    # Made-up requests: one exactly thirty minutes after another, one a second later than that, one with an offset.
+    log = [("a", "31/Dec/2010:23:50:00 +0000", "/x"), ("a", "01/Jan/2011:00:20:00 +0000", "/x"), ("a", "01/Jan/2011:00:50:01 +0000", "/y"),
+           ("b", "01/Jan/2011:02:00:00 +0200", "/x"), ("b", "31/Feb/2011:02:00:00 +0000", "/x"), ("b", "01/jan/2011:02:00:00 +0000", "/x")]
+    folder = tables("access_log", [(line.format(*r),) for r in log] + [("junk",)], "value string")
+    got = sorted((r.ip, str(r.visit_start), str(r.visit_end), r.hits, r.paths) for r in weblogs.access_log_visits(spark, folder).collect())
+    assert got == [
+        ("a", "2010-12-31 23:50:00", "2011-01-01 00:20:00", 2, 1), ("a", "2011-01-01 00:50:01", "2011-01-01 00:50:01", 1, 1),
+        ("b", "2011-01-01 00:00:00", "2011-01-01 00:00:00", 1, 1),
+    ]
+
+
+def test_companions_of_small_baskets(spark, tables):
+    lines = [("1", "A", 1), ("1", "A", 2), ("1", "B", 1), ("2", "A", 1), ("2", "B", 3), ("2", "C", 1), ("3", "A", 1), ("3", "C", -1), ("3", "FEE", 1)]
+    tables("invoice_lines", lines, "invoice_no string, stock_code string, quantity bigint")
+    folder = tables("products", [("A",), ("B",), ("C",), ("D",)], "stock_code string")
+    got = sorted(tuple(r) for r in products.product_companions(spark, folder).collect())
+    assert got == [("A", 1, "B", 2, 2 / 3), ("A", 2, "C", 1, 1 / 3), ("B", 1, "A", 2, 1.0), ("B", 2, "C", 1, 0.5), ("C", 1, "A", 1, 1.0), ("C", 2, "B", 1, 1.0)]
+
+
+def test_clean_forms_name_each_country_once(spark):
+    columns = ["gender", "country", "state", "self_employed", "family_history", "treatment", "work_interfere", "no_employees", "remote_work", "tech_company", "name", "comments"]
+    # Invented forms: response id, age, country, company size and name vary.
+    forms = [(1, 30, "Canada ", "25-Jun", "NA"), (1, 30, "Canada ", "25-Jun", "NA"), (2, -1, "canada", "5-Jan", " NA"), (3, 121, "Canada", "6-25", ""), (4, 120, "NA", "NA", "Jo")]
+    rows = [(i, None, age, None, *["m" if c == "gender" else country if c == "country" else size if c == "no_employees" else name for c in columns]) for i, age, country, size, name in forms]
+    df = spark.createDataFrame(rows, "response_id bigint, submitted_at timestamp_ntz, age bigint, min_income double, " + ", ".join(f"{c} string" for c in columns))
+    got = sorted((r.response_id, r.age, r.gender_label, r.country, r.no_employees, r.name) for r in survey.clean_forms(df).collect())
+    assert got == [(1, 30, "Male", "Canada", "6-25", None), (2, None, "Male", "Canada", "1-5", " NA"), (3, None, "Male", "Canada", "6-25", None), (4, 120, "Male", None, None, "Jo")]
