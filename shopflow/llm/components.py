@@ -33,7 +33,8 @@ def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     edges with a null end are ignored.
     """
     a, b = edges.columns[:2]
-    now = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), (F.col(a) + F.col(b)).alias("s")).where("a != b AND s IS NOT NULL").select("a", "b")
+    # Of an edge with a null end both functions return the other end, which makes it a self-loop.
+    now = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b")
     before = None
     for _ in range(max_rounds):
         now = stored(_small_star(_large_star(now)), "star-round")

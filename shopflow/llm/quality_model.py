@@ -24,17 +24,17 @@ from shopflow.llm.common import stored
 from shopflow.llm.trees import Step, condition, paths, root_nodes
 
 STATISTICS = [
-    "log_words", "word_bytes", "capitals", "digits", "symbols", "marks", "beyond_ascii", "lines_per_word", "distinct_words", "word_runs", "distinct_lines", "loud_words",
+    "log_words", "word_bytes", "capitals", "digits", "symbols", "marks", "beyond_ascii", "bars", "lines_per_word", "distinct_words", "word_runs", "distinct_lines", "loud_words",
 ]
-_KINDS = np.zeros((256, 5))
-for _i, _bytes in enumerate([range(65, 91), range(48, 58), b"#*$%&|<>=@^~_{}[]\\/", b"!?;:.,", range(128, 256)]):
+_KINDS = np.zeros((256, 6))
+for _i, _bytes in enumerate([range(65, 91), range(48, 58), b"#*$%&|<>=@^~_{}[]\\/", b"!?;:.,", range(128, 256), b"|"]):
     _KINDS[list(_bytes), _i] = 1
 
 
 def text_statistics(text: str) -> list[float]:
     """The values of ``STATISTICS`` for a whole text; all zero without words.
 
-    Capitals, digits, symbols, marks and bytes beyond ASCII are shares of all bytes in words;
+    Capitals, digits, symbols, marks, bytes beyond ASCII and bars (``|``) are shares of all bytes in words;
     distinct words and lines are shares of all, word runs the share of words equal to the one before.
     """
     raw = text.encode("utf-8", "surrogatepass")
