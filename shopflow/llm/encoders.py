@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 from collections.abc import Callable
+from functools import lru_cache
 from importlib.metadata import version
 
 import numpy as np
@@ -45,13 +46,29 @@ def load_encoder(path: str) -> Callable[[str], np.ndarray]:
 
         special = {t["content"]: t["id"] for t in described["added_tokens"]}
         fast = Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        return lambda text: np.array(fast.encode(text, allowed_special="all"), np.uint32)
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return np.array(fast.encode(text, allowed_special="all"), np.uint32)
+            except ValueError:  # its pattern search gives up on about a million white-space characters in a row
+                return _library_ids(path, text)
+
+        return encode
+    return lambda text: _library_ids(path, text)
+
+
+@lru_cache(maxsize=4)
+def _library_tokenizer(path: str):
     from tokenizers import Tokenizer
 
-    slow = Tokenizer.from_file(path)
-    slow.no_truncation()
-    slow.no_padding()
-    return lambda text: np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _library_ids(path: str, text: str) -> np.ndarray:
+    return np.array(_library_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def _byte_ranks(described: dict) -> dict[bytes, int] | None:

@@ -82,7 +82,7 @@ def test_components_of_a_long_chain(spark):
 def test_encoder_equals_its_library():
     path = tokenizer_path("byte_bpe_50k.json")
     ours, library, rng = load_encoder(path), Tokenizer.from_file(path), random.Random(4)
-    texts = ["", "a<|endoftext|> b", "I'll  go\r\n\t now", "x" * 5000, " " * 5000]
+    texts = ["", "a<|endoftext|> b", "I'll  go\r\n\t now", "x" * 5000, " " * 5000, "a" + "\n" * 1_500_000 + "b"]
     texts += ["".join(chr(rng.choice([rng.randrange(32, 127), rng.randrange(160, 0xD800)])) for _ in range(60)) for _ in range(300)]
     assert all(ours(t).tolist() == library.encode(t, add_special_tokens=False).ids for t in texts)
 
