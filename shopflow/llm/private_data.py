@@ -32,7 +32,10 @@ LOOSE = {
     "contact": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+(?: ?@ ?| ?[(\[]at[)\]] ?)[A-Za-z0-9-]{1,64}+(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]{1,64}+)*+",
 }
 KINDS = [*STRICT, *LOOSE]
+#: How much of the text between a match and the one before it of its kind is kept as context.
 BEFORE = 24
+SPAN = "struct<start:int,kind:int,end:int,value:string,before:string>"
+STRETCH = 200
 PERSONAL = r"(?i)(tel|phone|call|fax|mobile|card|visa|account|iban|ssn|security|token|key|secret|password|mail|contact)\W*(\w{0,6}\W*)?$"
 IMPERSONAL = r"(?i)(order|item|page|year|version|isbn|chapter|total|about|from|in|no|file|id)\W*$"
 
@@ -56,28 +59,40 @@ CHECKS: dict[str, Callable[[Column], Column]] = {
 
 
 def spans_of(text: Column, kind: str, pattern: str) -> Column:
-    """Every match of a pattern as an array of ``(start, kind, end, value)``, in code points, end exclusive.
+    """Every match of a pattern as an array of ``SPAN``, in code points, end exclusive.
 
-    What lies between the matches gives their places.
+    What lies between the matches gives their places.  Spans are gathered in stretches first, since
+    appending to an array copies it: texts with very many matches stay cheap.
     """
     order = KINDS.index(kind)
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")
+    pairs = F.zip_with(
+        F.slice(between, 1, F.size(found)), found,
+        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"), F.right(gap, F.lit(BEFORE)).alias("before")),
+    )
+    last = lambda items: F.get(items, F.size(items) - 1)
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def stretch(part: Column, at: Column) -> Column:
+        def add(spans: Column, pair: Column) -> Column:
+            start = F.coalesce(last(spans)["end"], at) + pair["gap"]
+            end = start + F.length(pair["value"])
+            span = F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end"), pair["value"].alias("value"), pair["before"].alias("before"))
+            return F.concat(spans, F.array(span))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+        return F.aggregate(part, F.expr(f"cast(array() as array<{SPAN}>)"), add)
 
+    def gather(matches: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(STRETCH))
+        part = lambda done, i: stretch(F.slice(matches, i, STRETCH), F.coalesce(last(last(done))["end"], F.lit(0)))
+        return F.aggregate(starts, F.expr(f"cast(array() as array<array<{SPAN}>>)"), lambda done, i: F.concat(done, F.array(part(done, i))))
 
-def _measures(span: Column, text: Column) -> Column:
+    # As a lambda's argument the matches are searched once, not once per stretch.
+    return F.flatten(F.flatten(F.transform(F.array(pairs), gather)))
+
+
+def _measures(span: Column) -> Column:
     """The features of a loose candidate: its format and its context."""
-    value, digits = span["value"], _digits(span["value"])
-    before = F.substring(text, F.greatest(span["start"] - BEFORE, F.lit(0)) + 1, F.least(span["start"], F.lit(BEFORE)))
+    value, digits, before = span["value"], _digits(span["value"]), span["before"]
     groups = F.filter(F.split(value, "[^0-9]+"), lambda g: g != "")
     measures = [
         span["kind"], F.length(value), F.length(digits), F.size(groups), F.coalesce(F.length(F.get(groups, F.lit(0))), F.lit(0)),
@@ -128,7 +143,7 @@ def fit_judge(spark: SparkSession, rows: int = 6000, precision: float = 0.98) ->
     loose kind, the lowest score from which at least ``precision`` of the examples are personal.
     """
     examples = _made_up(spark, rows).withColumn("span", F.explode(_loose_spans(F.col("text"))))
-    examples = stored(examples.select("id", "label", F.col("span.kind").alias("kind"), _measures(F.col("span"), F.col("text")).alias("measures")), "span-examples")
+    examples = stored(examples.select("id", "label", F.col("span.kind").alias("kind"), _measures(F.col("span")).alias("measures")), "span-examples")
     data = examples.coalesce(2).withColumn("features", array_to_vector("measures")).cache()
     model = GBTClassifier(maxIter=12, maxDepth=4, seed=3).fit(data.where("id % 3 > 0"))
     trees = list(zip(root_nodes(model), model.treeWeights))
@@ -160,10 +175,10 @@ def fit_judge(spark: SparkSession, rows: int = 6000, precision: float = 0.98) ->
 def with_private_spans(rows: DataFrame, text_col: str = "text") -> DataFrame:
     """``rows`` with ``_base`` and ``_spans``: the strictly matched spans, and all spans, ordered by start and kind.
 
-    Spans are ``(start, kind, end, value)``.  A loose span counts only where it overlaps no strict one.
+    Each is a ``SPAN``.  A loose span counts only where it overlaps no strict one.
     """
     text, personal = F.coalesce(F.col(text_col), F.lit("")), fit_judge(rows.sparkSession)
-    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")
+    none = F.expr(f"cast(array() as array<{SPAN}>)")
     needs = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": "\\+[0-9]"}
 
     def strict(kind: str) -> Column:
@@ -173,7 +188,7 @@ def with_private_spans(rows: DataFrame, text_col: str = "text") -> DataFrame:
     rows = rows.withColumn("_base", F.array_sort(F.concat(*map(strict, STRICT))))
     free = lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     rows = rows.withColumn("_loose", F.when(text.rlike("[0-9@]|[(\\[]at[)\\]]"), F.filter(_loose_spans(text), free)).otherwise(none))
-    rows = rows.withColumn("_measured", F.transform("_loose", lambda s: F.struct(s.alias("span"), _measures(s, text).alias("measures"))))
+    rows = rows.withColumn("_measured", F.transform("_loose", lambda s: F.struct(s.alias("span"), _measures(s).alias("measures"))))
     chosen = F.transform(F.filter("_measured", lambda m: personal(m["measures"])), lambda m: m["span"])
     return rows.withColumn("_spans", F.array_sort(F.concat("_base", chosen))).drop("_loose", "_measured")
 
