@@ -120,22 +120,6 @@ def completeness(df: DataFrame, keys: list[str], tokens: Iterable[str] = ("NA",
     return summarize(df, keys, measures)
 
 
-def concat_distinct(df: DataFrame, keys: list[str], col: str, out: str, sep: str = ",",
-                    exclude: Iterable[str] = ()) -> DataFrame:
-    """Per group: sorted distinct values of ``col`` (nulls and ``exclude`` left out) joined by ``sep``.
-
-    The value list is built from distinct ``(group, value)`` pairs, so its size is bounded by
-    the number of distinct values, not by the group's row count.
-    """
-    value = F.col(col)
-    kept = value.isNotNull()
-    for token in exclude:
-        kept = kept & (value != F.lit(token))
-    pairs = df.where(kept).select(*keys, value.alias("_v")).distinct()
-    joined = pairs.groupBy(*keys).agg(F.array_join(F.array_sort(F.collect_list("_v")), sep).alias(out))
-    return joined
-
-
 def duration_stats(df: DataFrame, start: str, stop: str, keys: Iterable[str] = ()) -> DataFrame:
     """Sum, count and mean of ``stop - start`` (null when ``stop`` is null; negatives kept)."""
     duration = (F.col(stop) - F.col(start)).alias("_d")
@@ -150,8 +134,3 @@ def duration_stats(df: DataFrame, start: str, stop: str, keys: Iterable[str] = (
         "avg_view_time",
         F.when(F.col("view_count") > 0, F.col("total_view_time").cast("double") / F.col("view_count")),
     )
-
-
-def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct combinations of ``cols`` in no set order."""
-    return df.select(*cols).distinct()

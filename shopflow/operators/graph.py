@@ -7,7 +7,7 @@ O(log^2 n) rounds regardless of the graph's diameter.  Each round is two grouped
 aggregations and two joins; the edge list is written to the shared output folder every
 round so that lineage stays short and a lost executor only costs one round.
 
-Members are folded away before the rounds (see ``group_components``), so node ids are the
+Members are folded away before the rounds (see ``component_of``), so node ids are the
 group names themselves and no assumption is made about member id ranges.
 """
 
@@ -96,10 +96,3 @@ def component_of(groups: DataFrame, group_col: str, members_col: str) -> DataFra
     roots = star_components(edges).withColumnRenamed("node", group_col)
     tagged = groups.select(F.col(group_col)).join(roots, on=group_col, how="left")
     return tagged.select(group_col, F.coalesce(F.col("root"), F.col(group_col)).alias("component"))
-
-
-def group_components(groups: DataFrame, group_col: str, members_col: str) -> DataFrame:
-    """Per group: its ``component`` and ``component_size``, the number of groups in that component."""
-    tagged = component_of(groups, group_col, members_col)
-    sizes = tagged.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return tagged.join(with_own_shuffle(sizes), on="component").select(group_col, "component", "component_size")

@@ -19,6 +19,8 @@ from shopflow.workspace import session_settings
 # Largest side a join broadcasts without being told to: rows, and bytes of raw values.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 128 << 20
+# Characters of the text pieces by which values and wildcard patterns meet.
+PIECE = 3
 
 
 def with_own_shuffle(df: DataFrame) -> DataFrame:
@@ -100,27 +102,36 @@ def wildcard_to_like(pattern: Column) -> Column:
 
 
 def rule_patterns(rules: DataFrame, text_col: str = "rule_text") -> DataFrame:
-    """One row per pattern of each rule: rule text split on runs of white space."""
+    """One row per pattern of each rule: rule text split on runs of white space.
+
+    ``piece`` is the beginning of the pattern's longest text between stars; a matching value contains it.
+    """
     trimmed = F.regexp_replace(F.col(text_col), r"^\s+|\s+$", "")
-    parts = F.split(trimmed, r"\s+", -1)
-    return (
-        rules.select(F.explode(parts).alias("pattern"))
-        .where(F.length("pattern") > 0)
-        .select(wildcard_to_like(F.col("pattern")).alias("like_pattern"))
-        .distinct()
-    )
+    patterns = rules.select(F.explode(F.split(trimmed, r"\s+", -1)).alias("pattern")).where(F.length("pattern") > 0)
+    texts = F.transform(F.split("pattern", r"\*", -1), lambda t: F.struct(F.length(t).alias("n"), F.substring(t, 1, PIECE).alias("piece")))
+    return patterns.select(wildcard_to_like(F.col("pattern")).alias("like_pattern"), F.array_max(texts)["piece"].alias("piece")).distinct()
+
+
+def pieces(value: Column) -> Column:
+    """All distinct substrings of up to ``PIECE`` characters, the empty one included."""
+    longest = F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{1,{PIECE}}}))"), F.lit(1))
+    every = F.flatten(F.transform(longest, lambda p: F.array(*[F.substring(p, 1, n) for n in range(1, PIECE + 1)])))
+    return F.array_distinct(F.concat(F.array(F.lit("")), every))
 
 
 def match_wildcards(df: DataFrame, col: str, rules: DataFrame, out: str = "matched",
                     text_col: str = "rule_text", max_broadcast_rows: int = 100_000) -> DataFrame:
     """Adds ``out``: true when the whole value of ``col`` matches any pattern of any rule.
 
-    Expressed as an existence join on ``LIKE``; the patterns side is broadcast when its
-    size is proven small.  A null value never matches.
+    Values and patterns meet by a short piece of text that both contain, so a value is tried
+    only against patterns that may match, however many there are.  A null value never matches.
     """
     patterns = maybe_broadcast(rule_patterns(rules, text_col), max_broadcast_rows)
-    hit = patterns.where(F.like(F.col(col).outer(), F.col("like_pattern"))).exists()
-    return df.withColumn(out, F.coalesce(hit & F.col(col).isNotNull(), F.lit(False)))
+    values = df.select(F.col(col).alias("value")).where(F.col("value").isNotNull())
+    tried = values.select("value", F.explode(pieces(F.col("value"))).alias("piece")).join(patterns, "piece")
+    hits = tried.where(F.like("value", F.col("like_pattern"))).select(F.col("value").alias(col)).distinct()
+    found = df.join(with_own_shuffle(hits.withColumn(out, F.lit(True))), col, "left")
+    return found.select(*df.columns, F.coalesce(out, F.lit(False)).alias(out))
 
 
 def memberships(groups: DataFrame, group_col: str, members_col: str, member: str = "member",

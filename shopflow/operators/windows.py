@@ -2,7 +2,7 @@
 
 The windows are partitioned by a group key (a country) and run on summaries whose size is
 bounded by the number of periods per group, so a hot group never means a huge window
-partition.  For top-per-group on raw data, ``top_by_max`` avoids windows altogether.
+partition.
 """
 
 from __future__ import annotations
@@ -37,16 +37,6 @@ def top_ranked(df: DataFrame, keys: list[str], col: str, k: int = 1, out: str =
     return ranked.where(F.col(out) <= k)
 
 
-def top_by_max(df: DataFrame, keys: list[str], col: str) -> DataFrame:
-    """Rows equal to their group's maximum of ``col`` (all ties kept), via aggregate and join.
-
-    The per-group maximum is a small table (one row per group), so the join back is cheap and
-    no single task has to hold a whole hot group.
-    """
-    best = df.groupBy(*keys).agg(F.max(col).alias("_best"))
-    return df.join(best, on=keys, how="inner").where(F.col(col) == F.col("_best")).drop("_best")
-
-
 def numbered(df: DataFrame, order: list[Column], out: str = "position") -> DataFrame:
     """Adds a 1-based position in ``order``; for small, already limited results only."""
     return df.withColumn(out, F.row_number().over(Window.orderBy(*order)))

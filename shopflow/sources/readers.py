@@ -155,8 +155,3 @@ def read_jdbc(spark: SparkSession, url: str, query: str, properties: Mapping[str
     else:
         reader = reader.option("query", query)
     return reader.load()
-
-
-def from_rows(spark: SparkSession, rows: list, schema: StructType | str | list[str]) -> DataFrame:
-    """A table from local rows with a schema (or just column names); for small literal inputs."""
-    return spark.createDataFrame(rows, schema)
