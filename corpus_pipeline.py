@@ -23,6 +23,8 @@ from shopflow.workspace import load
 
 #: The part of the remaining tokens that the mix keeps.
 MIX_SHARE = 0.8
+#: Documents are near-duplicates from this similarity of their word shingles, in hundredths.
+NEAR_PERCENT = 80
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of every group of near-duplicates, and one row per id."""
-    groups = near_duplicates(docs)
+    groups = near_duplicates(docs, percent=NEAR_PERCENT)
     named = _only(docs, groups.where("kept AND doc_id IS NOT NULL")).dropDuplicates(["doc_id"])
     return named.unionByName(docs.where("doc_id IS NULL"))
 

@@ -23,8 +23,10 @@ from shopflow.llm.common import block_pairs, keyed_side, meeting, stored
 from shopflow.llm.components import components
 
 SHINGLE_WORDS = 5
-#: 25 bands of 6 minima: a pair of similarity 0.85 shares no band in 7 of a million cases.
+#: A signature has 25 bands of 6 minima, or more bands of fewer minima for similarities below 0.85.
 BANDS, BAND_ROWS = 25, 6
+#: A pair just similar enough shares no band in at most this part of the cases.
+MISSED = 1e-5
 #: Signatures estimate similarity with a standard deviation of 0.03 near 0.85; pairs this far below are settled.
 SIGNATURE_MARGIN = 0.18
 #: Documents and shingles in one block of a cluster.
@@ -78,27 +80,37 @@ def signature(found: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def band_keys(minima: np.ndarray) -> np.ndarray:
-    """One integer per band, equal for signatures that agree on the whole band."""
-    bands = minima.reshape(BANDS, BAND_ROWS).astype(np.uint64)
-    mixed = (bands * _BAND_FACTOR).sum(axis=1, dtype=np.uint64) * _POSITION[0]
-    return (mixed + np.arange(BANDS, dtype=np.uint64) * _POSITION[1]).view(np.int64)
+def band_rows(percent: int) -> int:
+    """The most minima a band can have so that pairs of this similarity are missed no more often than allowed."""
+    missed = lambda rows: (1 - (percent / 100) ** rows) ** (BANDS * BAND_ROWS // rows)
+    return next((rows for rows in range(BAND_ROWS, 1, -1) if missed(rows) <= MISSED), 1)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = _WordHashes()
-    for batch in batches:
-        sizes, digests, bands = [], [], []
-        for doc, text in zip(batch.column(0), batch.column(1)):
-            found = shingles(text.as_py(), hashes)
-            sizes.append(len(found))
-            compared = len(found) > 0 and doc.is_valid
-            digests.append(xxhash.xxh3_128_digest(found) if compared else None)
-            bands.append(band_keys(signature(found)) if compared else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["id", "n_shingles", "digest", "bands"],
-        )
+def band_keys(minima: np.ndarray, rows: int = BAND_ROWS) -> np.ndarray:
+    """One integer per band of ``rows`` minima, equal for signatures that agree on the whole band."""
+    count = len(minima) // rows
+    bands = minima[: count * rows].reshape(count, rows).astype(np.uint64)
+    mixed = (bands * _BAND_FACTOR[:rows]).sum(axis=1, dtype=np.uint64) * _POSITION[0]
+    return (mixed + np.arange(count, dtype=np.uint64) * _POSITION[1]).view(np.int64)
+
+
+def _sketches(rows: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _WordHashes()
+        for batch in batches:
+            sizes, digests, bands = [], [], []
+            for doc, text in zip(batch.column(0), batch.column(1)):
+                found = shingles(text.as_py(), hashes)
+                sizes.append(len(found))
+                compared = len(found) > 0 and doc.is_valid
+                digests.append(xxhash.xxh3_128_digest(found) if compared else None)
+                bands.append(band_keys(signature(found), rows) if compared else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "digest", "bands"],
+            )
+
+    return sketch
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -167,7 +179,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, n_shingles long, digest binary, bands array<long>"
-    sketches = stored(rows.mapInArrow(_sketches, schema), "sketches")
+    sketches = stored(rows.mapInArrow(_sketches(band_rows(percent)), schema), "sketches")
     # Equal sets need no comparison: one representative stands for them from here on.
     sets = sketches.where("digest IS NOT NULL").groupBy("digest")
     classes = stored(sets.agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "classes")

@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_each
 from shopflow.llm.components import components
 from shopflow.llm.encoders import load_encoder, tokenizer_path
 from shopflow.llm.mixing import leaf_budgets, mix_documents
-from shopflow.llm.near_duplicates import near_duplicates
+from shopflow.llm.near_duplicates import band_keys, band_rows, near_duplicates
 from shopflow.llm.packing import BITS, hilbert_keys, pack_documents
 from shopflow.llm.private_data import find_private_data, redact_private_data
 from shopflow.llm.quality_cascade import quality_verdicts
@@ -73,6 +74,19 @@ def test_large_near_copy_group_is_found_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
 
 
+def test_pipeline_keeps_one_of_two_documents_that_differ_in_one_word_of_fifty(spark):
+    words = [f"{w}{i}" for i, w in enumerate(prose(6, 50))]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:25], "changed", *words[26:]])), (3, " ".join(prose(7, 50)))]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_bands_miss_hardly_any_pair(percent):
+    rows = band_rows(percent)
+    assert (1 - (percent / 100) ** rows) ** len(band_keys(np.zeros(150, np.uint32), rows)) <= 1e-5
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "x long, y long")
     got = {r.node: r.root for r in components(edges).collect()}
