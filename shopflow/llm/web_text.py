@@ -1,14 +1,14 @@
 """Main text of web pages by tag-path ratios.
 
-A page's text blocks are grouped by their path of tags from the root.  Every path gets its text
-per occurrence and its punctuation; both are smoothed over the region of the page the path lies
-in, fused into one score, and the regions whose score stands out hold the main text.
+A page's text blocks are grouped by their path of tags and classes from the root.  Every path gets a
+score from its unlinked text per occurrence and its punctuation.  The deepest path that holds most of
+the page's score is the container of the main text.  Paths in it need little score of their own;
+paths elsewhere count when their score stands out.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -16,48 +16,91 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements without content, elements that stand inside a line of text, and elements that hold the main text.
+#: Elements without content, elements that stand inside a line of text, and elements whose text is never shown as such.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
-MAIN = {"article", "main"}
+HIDDEN = set("script style noscript template iframe svg button select textarea title head object".split())
+#: Elements that often hold the main text, and what their text counts for more.
+MAIN, BONUS = {"article", "main"}, 2
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Parts of a running text, which are never its container.
+PARTS = HEADINGS | set("p ul ol li dl dt dd blockquote pre table caption thead tbody tfoot tr td th figure figcaption section header hgroup address details summary".split())
 #: Elements and words in class, id or role that mark what surrounds the main text.
-AROUND = set("nav footer aside form script style noscript template iframe svg button select textarea dialog title head menu object".split())
+AROUND = set("nav footer aside dialog menu".split())
 AROUND_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disclaimer footer "
     "menu modal nav navbar navigation newsletter notice popup promo promoted related search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-#: Regions with at least this part of the best region's score hold main text.
-THRESHOLD = 0.2
+#: A mark is taken for wrong from this part of the page's unlinked text: a name or element of its own, and a word within a longer name or a form.
+CLEAR, VAGUE = 2.0, 1.0
+#: The container has at least this part of the page's score.
+CONTAINED = 0.75
+#: The least part of the best path's score for paths outside of the container, and inside it.
+THRESHOLD, LOOSE = 0.2, 0.02
+#: Paths with at least so many blocks and this part of linked text are lists of links.
+LINKS, LINKED = 3, 0.6
+
+
+class _Path:
+    """A path of tags and classes, with its place in the page's list of paths and the sums over its blocks."""
+
+    def __init__(self, parent: int, tag: str, limit: float, main: bool) -> None:
+        self.parent, self.tag, self.limit, self.main = parent, tag, limit, main
+        self.around = False
+        self.plain = self.linked = self.marks = self.times = 0
+
+    def score(self) -> float:
+        return self.plain / self.times * (1 + self.marks / self.times) if self.times else 0.0
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(path, text)`` of every text block outside of what surrounds the main text."""
+    """Collects every text block as its path and its pieces ``(path, linked, text)``."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
-        self.words: list[str] = []
-        self.path: tuple[str, ...] = ()
+        self.paths = [_Path(-1, "", 0.0, False)]
+        self.known: dict[tuple, int] = {}
+        #: Open elements: tag, path, whether inside a link, whether hidden.
+        self.open: list[tuple[str, int, bool, bool]] = []
+        self.blocks: list[tuple[int, list[tuple[int, bool, str]]]] = []
+        self.pieces: list[tuple[int, bool, str]] = []
+        self.block = 0
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self.words).split()):
-            self.blocks.append((self.path, text))
-        self.words = []
+        if self.pieces:
+            self.blocks.append((self.block, self.pieces))
+        self.pieces = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
-            while tag not in VOID and any(t == "p" for t, _ in self.open[-4:]):  # a new block ends an open paragraph
+            while tag not in VOID and any(t == "p" for t, *_ in self.open[-4:]):  # a new block ends an open paragraph
                 self.open.pop()
             if tag == "li" and self.open and self.open[-1][0] == "li":
                 self.open.pop()
         if tag in VOID:
             return
-        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        inside_main = any(t in MAIN for t, _ in self.open)
-        around = tag in AROUND or (tag == "header" and not inside_main) or not AROUND_WORDS.isdisjoint(re.findall("[a-z]+", named.lower()))
-        self.open.append((tag, around and tag not in ("html", "body") or bool(self.open) and self.open[-1][1]))
+        _, parent, linked, hidden = self.open[-1] if self.open else ("", 0, False, False)
+        path = parent if hidden else self.path_of(parent, tag, dict(attrs))
+        self.open.append((tag, path, linked or tag == "a", hidden or tag in HIDDEN))
+
+    def path_of(self, parent: int, tag: str, attrs: dict[str, str | None]) -> int:
+        inside_main = self.paths[parent].main
+        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).lower().split()
+        limit = 0.0
+        if tag in AROUND or (tag == "header" and not inside_main) or not AROUND_WORDS.isdisjoint(names):
+            limit = CLEAR
+        elif tag == "form" or (tag not in INLINE and not AROUND_WORDS.isdisjoint(re.findall("[a-z]+", " ".join(names)))):
+            limit = VAGUE
+        if tag in ("html", "body"):
+            limit = 0.0
+        if tag in INLINE and not limit:
+            return parent
+        key = (parent, tag, attrs.get("class"), limit)
+        if key not in self.known:
+            self.known[key] = len(self.paths)
+            self.paths.append(_Path(parent, tag, limit, inside_main or tag in MAIN))
+        return self.known[key]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -70,20 +113,66 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][1]:
+        _, path, linked, hidden = self.open[-1] if self.open else ("", 0, False, False)
+        if hidden:
             return
-        if not self.words:
-            self.path = tuple(t for t, _ in self.open)
-        self.words.append(data)
-
-
-def _region(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The part of the page a path lies in: its outermost main element, else what holds its block."""
-    for i, tag in enumerate(path):
-        if tag in MAIN:
-            return path[: i + 1]
-    blocks = [i for i, tag in enumerate(path) if tag not in INLINE]
-    return path[: blocks[-1]] if blocks else ()
+        if not self.pieces:
+            self.block = next((p for t, p, *_ in reversed(self.open) if t not in INLINE), 0)
+        self.pieces.append((path, linked, data))
+
+
+def _summed(paths: list[_Path], own: list[float]) -> list[float]:
+    """Per path, the sum over itself and all paths below it."""
+    total = own[:]
+    for i in range(len(paths) - 1, 0, -1):
+        total[paths[i].parent] += total[i]
+    return total
+
+
+def _leave_out_surroundings(page: _Blocks) -> None:
+    """Sets ``around`` on marked paths and all below them, unless a mark covers so much text that it must be wrong."""
+    plain = [0.0] * len(page.paths)
+    for _, pieces in page.blocks:
+        for path, linked, data in pieces:
+            plain[path] += 0 if linked else len("".join(data.split()))
+    for limit in (CLEAR, VAGUE):
+        held = _summed(page.paths, [0.0 if path.around else n for path, n in zip(page.paths, plain)])
+        for path, n in zip(page.paths[1:], held[1:]):
+            path.around |= page.paths[path.parent].around or (path.limit == limit and n <= limit * held[0])
+
+
+def _container(paths: list[_Path]) -> int:
+    """The deepest path with most of the page's score that is more than a part of a text."""
+    total = _summed(paths, [path.score() * path.times * (BONUS if path.main else 1) for path in paths])
+    best = max((i for i in range(len(paths)) if total[i] >= CONTAINED * total[0]), default=0) if total[0] else 0
+    while paths[best].tag in PARTS:
+        best = paths[best].parent
+    around = best
+    while around > 0 and paths[around].tag not in MAIN:
+        around = paths[around].parent
+    return around if around > 0 else best
+
+
+def _chosen(paths: list[_Path]) -> list[bool]:
+    """Whether each path belongs to the main text."""
+    container = _container(paths)
+    above, at = set(), container
+    while at >= 0:
+        above.add(at)
+        at = paths[at].parent
+    scores = [path.score() for path in paths]
+    best = max(scores)
+    inside, chosen = [False] * len(paths), []
+    for i, path in enumerate(paths):
+        inside[i] = i == container or (i > 0 and inside[path.parent])
+        links = path.linked > LINKED * (path.linked + path.plain)
+        if path.tag in HEADINGS and (inside[i] or (path.tag == "h1" and path.parent in above and not links)):
+            chosen.append(True)
+        elif inside[i]:
+            chosen.append(not (links and path.times >= LINKS) and scores[i] >= LOOSE * best)
+        else:
+            chosen.append(not links and scores[i] >= THRESHOLD * best)
+    return chosen
 
 
 def main_text(html: str) -> str:
@@ -92,21 +181,19 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    per_path: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in page.blocks:
-        ratios = per_path[path]
-        ratios[0] += len(text)
-        ratios[1] += len(re.findall(r"[.,;:!?]", text))
-        ratios[2] += 1
-    scores: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, (chars, marks, times) in per_path.items():
-        scores[_region(path)] += chars / times * (1 + marks / times)
-    if any(MAIN & set(region) for region in scores):
-        scores = {region: score for region, score in scores.items() if MAIN & set(region)}
-        least = 0.0
-    else:
-        least = THRESHOLD * max(scores.values(), default=0.0)
-    return "\n".join(text for path, text in page.blocks if scores.get(_region(path), -1.0) >= least)
+    _leave_out_surroundings(page)
+    blocks = []
+    for at, pieces in page.blocks:
+        pieces = [piece for piece in pieces if not page.paths[piece[0]].around]
+        if text := " ".join("".join(data for _, _, data in pieces).split()):
+            path, linked = page.paths[at], sum(len(data) for _, link, data in pieces if link)
+            path.linked += linked
+            path.plain += max(0, len(text) - linked)
+            path.marks += len(re.findall(r"[.,;:!?]", text))
+            path.times += 1
+            blocks.append((at, text))
+    chosen = _chosen(page.paths)
+    return "\n".join(text for at, text in blocks if chosen[at])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

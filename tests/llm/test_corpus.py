@@ -210,6 +210,20 @@ def test_main_text_of_pages(spark):
     assert [r.n_chars for r in extract_main_text(rows).orderBy("page_id").collect()][:2] == [24, 0]
 
 
+LONG = "Rivers carry sand, silt and stones to the sea, year after year. " * 8
+
+
+def test_main_text_outside_of_teaser_articles():
+    cards = "".join(f"<article><a href='/{i}'>Teaser number {i}</a></article>" for i in range(6))
+    text = main_text(f"<body><div class='text'><h1>Rivers</h1><p>{LONG}</p><p>{LONG}</p></div><div>{cards}</div></body>")
+    assert text == "\n".join(["Rivers", LONG.strip(), LONG.strip()])
+
+
+def test_unmarked_clutter_inside_an_article_is_left_out():
+    links = "".join(f"<li><a href='/{i}'>Another story {i}</a></li>" for i in range(5))
+    assert main_text(f"<body><article><h1>Rivers</h1><p>{LONG}</p><div>Print</div><ul>{links}</ul></article></body>") == "Rivers\n" + LONG.strip()
+
+
 def test_vector_duplicates_match_brute_force(spark):
     rng = np.random.default_rng(0)
     base = rng.standard_normal((40, 16))
