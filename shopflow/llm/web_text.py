@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 HIDDEN = set("script style noscript template iframe svg button select textarea title head object".split())
+#: What a page's head may hold; anything else starts the body.
+IN_HEAD = set("title base link meta style script noscript template".split())
 #: Elements that often hold the main text, and what their text counts for more.
 MAIN, BONUS = {"article", "main"}, 2
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -32,7 +34,7 @@ AROUND_WORDS = set(
     "menu modal nav navbar navigation newsletter notice popup promo promoted related search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 #: A mark is taken for wrong from this part of the page's unlinked text: a name or element of its own, and a word within a longer name or a form.
-CLEAR, VAGUE = 2.0, 1.0
+CLEAR, VAGUE = 0.9, 0.3
 #: The container has at least this part of the page's score.
 CONTAINED = 0.75
 #: The least part of the best path's score for paths outside of the container, and inside it.
@@ -72,6 +74,11 @@ class _Blocks(HTMLParser):
         self.pieces = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and tag != "head":
+            for i, (name, *_) in enumerate(self.open):
+                if name == "head":  # its end tag may be left out
+                    del self.open[i:]
+                    break
         if tag not in INLINE:
             self.end_block()
             while tag not in VOID and any(t == "p" for t, *_ in self.open[-4:]):  # a new block ends an open paragraph

@@ -224,6 +224,15 @@ def test_unmarked_clutter_inside_an_article_is_left_out():
     assert main_text(f"<body><article><h1>Rivers</h1><p>{LONG}</p><div>Print</div><ul>{links}</ul></article></body>") == "Rivers\n" + LONG.strip()
 
 
+@pytest.mark.parametrize("page", [
+    "<body><div class='content has-sidebar'>{}</div></body>", "<body><article class='post social-science'>{}</article></body>",
+    "<body><form action='/'><div>{}</div></form></body>", "<html><head><title>T</title><body><div>{}</div></body></html>", "<title>T</title><div>{}</div>",
+])
+def test_marked_wrappers_keep_the_text_they_hold(page):
+    nav = "<nav><a href='/'>Home</a></nav><div class='share-buttons'>Share this</div>"
+    assert main_text(page.format(f"{nav}<h1>Rivers</h1><p>{LONG}</p><p>End.</p>")) == f"Rivers\n{LONG.strip()}\nEnd."
+
+
 def test_vector_duplicates_match_brute_force(spark):
     rng = np.random.default_rng(0)
     base = rng.standard_normal((40, 16))
