@@ -2,13 +2,14 @@
 
 A page's text blocks are grouped by their path of tags and classes from the root.  Every path gets a
 score from its unlinked text per occurrence and its punctuation.  The deepest path that holds most of
-the page's score is the container of the main text.  Paths in it need little score of their own;
-paths elsewhere count when their score stands out.
+the page's score is the container of the main text.  What is nested in it shares its score; paths
+elsewhere count when their own score, or that of a path next to them, stands out.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -37,7 +38,7 @@ AROUND_WORDS = set(
 CLEAR, VAGUE = 0.9, 0.3
 #: The container has at least this part of the page's score.
 CONTAINED = 0.75
-#: The least part of the best path's score for paths outside of the container, and inside it.
+#: The least part of the best path's score for paths outside of the container, and for loose text inside it.
 THRESHOLD, LOOSE = 0.2, 0.02
 #: Paths with at least so many blocks and this part of linked text are lists of links.
 LINKS, LINKED = 3, 0.6
@@ -168,17 +169,20 @@ def _chosen(paths: list[_Path]) -> list[bool]:
         above.add(at)
         at = paths[at].parent
     scores = [path.score() for path in paths]
-    best = max(scores)
-    inside, chosen = [False] * len(paths), []
+    best, near = max(scores), defaultdict(float)
+    for path, score in zip(paths, scores):
+        near[path.parent] = max(near[path.parent], score)
+    inside, part, chosen = [False] * len(paths), [False] * len(paths), []
     for i, path in enumerate(paths):
         inside[i] = i == container or (i > 0 and inside[path.parent])
+        part[i] = i != container and (path.tag in PARTS or (i > 0 and part[path.parent]))
         links = path.linked > LINKED * (path.linked + path.plain)
         if path.tag in HEADINGS and (inside[i] or (path.tag == "h1" and path.parent in above and not links)):
             chosen.append(True)
         elif inside[i]:
-            chosen.append(not (links and path.times >= LINKS) and scores[i] >= LOOSE * best)
+            chosen.append(not (links and path.times >= LINKS) and (part[i] or scores[i] >= LOOSE * best))
         else:
-            chosen.append(not links and scores[i] >= THRESHOLD * best)
+            chosen.append(not links and near[path.parent] >= THRESHOLD * best)
     return chosen
 
 

@@ -233,6 +233,12 @@ def test_marked_wrappers_keep_the_text_they_hold(page):
     assert main_text(page.format(f"{nav}<h1>Rivers</h1><p>{LONG}</p><p>End.</p>")) == f"Rivers\n{LONG.strip()}\nEnd."
 
 
+def test_short_parts_of_a_text_stay_with_it():
+    parts = "<div><ul><li>Sand</li><li>Silt</li></ul></div><blockquote><p>So it goes</p></blockquote><section><h2>Note</h2><p>Short.</p></section>"
+    text = main_text(f"<body><div id='page'><section><p>{LONG}</p><p>{LONG}</p></section>{parts}</div><div class='footer'>Contact</div></body>")
+    assert text.split("\n")[2:] == ["Sand", "Silt", "So it goes", "Note", "Short."]
+
+
 def test_vector_duplicates_match_brute_force(spark):
     rng = np.random.default_rng(0)
     base = rng.standard_normal((40, 16))
