@@ -26,9 +26,19 @@ STRICT = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: One card, telephone or social security number, wherever it stands in a longer run of numbers.
+_GAP = r"[\x20.-]{0,2}"
+_ONE = (
+    rf"(?:[0-9]{{4}}(?:{_GAP}[0-9]{{4}}){{3}}|[0-9]{{4}}{_GAP}[0-9]{{6}}{_GAP}[0-9]{{5}}"
+    rf"|\(?[0-9]{{3}}\)?{_GAP}[0-9]{{3}}{_GAP}[0-9]{{4}}|[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})(?![A-Za-z0-9])"
+)
+ONE_NUMBER = rf"(?<![A-Za-z0-9]){_ONE}"
+#: Numbers are whole runs of digits and separators that are not just one of the above.  A run is tried
+#: from its first number only, since it ends at the same place from every other.
 LOOSE = {
-    "number": r"(?<![A-Za-z0-9])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,40}+(?![A-Za-z0-9])",
-    "secret": r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{20,400}+(?![A-Za-z0-9_])",
+    "number": r"(?<![A-Za-z0-9])(?=\(?[0-9])(?<!(?<![A-Za-z0-9])[0-9]{1,19}[\x20().-]{1,2})"
+    rf"(?!{_ONE}(?![\x20().-]{{1,2}}[0-9]))\(?[0-9](?:[\x20().-]{{0,2}}[0-9]){{6,}}+(?![A-Za-z0-9])",
+    "secret": r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{20,}+(?![A-Za-z0-9_])",
     "contact": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+(?: ?@ ?| ?[(\[]at[)\]] ?)[A-Za-z0-9-]{1,64}+(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]{1,64}+)*+",
 }
 KINDS = [*STRICT, *LOOSE]
@@ -113,6 +123,8 @@ EXAMPLES = [
     ("19##-20##", False, ["", "from", "the"]), ("#### #### ####", False, ["years", "numbers", "of"]), ("##-##-20##", False, ["", "on", "in"]), ("20##-0#-0#", False, ["", "on", "year"]),
     ("########", False, ["", "order", "item", "about"]), ("#######", False, ["", "total", "the"]), ("# ### ###", False, ["", "about", "total"]), ("#.##.#.##.##", False, ["version", "", "chapter"]),
     ("978-#-##-######-#", False, ["isbn", "", "book"]), ("wwwwwwwwwwwwwwwwwwwwwwwwww", False, ["", "the", "a"]), ("wwwwww_wwwwwwwww_wwwwwwww_#", False, ["file", "", "function"]),
+    ("### ## #### # ### ## #### ### # ## #### ### ##", False, ["", "of", "values"]), ("## ## ## ## ## ## ## ## ## ## ## ## ## ## ## ## ## ##", False, ["", "the", "row"]),
+    ("x" * 128, True, ['token = "', "key: ", "the"]), ("x" * 480, True, ['secret = "', "key ", ""]), ("w" * 240, False, ["", "the", "a"]),
     ("wwwww_wwwwww_wwwwwwww_20##", False, ["", "in", "file"]), ("www @ wwww", False, ["", "look", "see"]), ("w@w", False, ["", "the"]),
 ]
 
@@ -133,7 +145,7 @@ def _made_up(spark: SparkSession, rows: int) -> DataFrame:
 
 
 def _loose_spans(text: Column) -> Column:
-    return F.concat(*[spans_of(text, kind, pattern) for kind, pattern in LOOSE.items()])
+    return F.concat(spans_of(text, "number", ONE_NUMBER), *[spans_of(text, kind, pattern) for kind, pattern in LOOSE.items()])
 
 
 def fit_judge(spark: SparkSession, rows: int = 6000, precision: float = 0.98) -> Callable[[Column], Column]:

@@ -172,6 +172,22 @@ def test_private_data_spans_and_redaction(spark):
     assert redacted[1].startswith("é mail [email], ") and redacted[1].endswith("card [card], [phone] end") and redacted[2] is None
 
 
+def test_private_data_in_long_lists_and_long_keys(spark):
+    # Made-up telephone numbers, card numbers and key.
+    phones = [f"555-123-40{i:02}" for i in range(10)]
+    cards = [f"4000 1234 5678 90{i:02}" for i in range(10)]
+    key = "".join(random.Random(8).choice("0123456789abcdef") for _ in range(600))
+    texts = {1: "call " + " ".join(phones) + " today", 2: "cards " + " ".join(cards) + " end", 3: f'token = "{key}"', 4: "row " + " ".join(str(i) for i in range(10, 60)) + " end"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.spans.split(",") for r in find_private_data(rows).collect()}
+    for i, values in {1: phones, 2: cards, 3: [key]}.items():
+        places = {tuple(map(int, span.split(":")[1:])) for span in found[i] if span}
+        assert {(texts[i].index(v), texts[i].index(v) + len(v)) for v in values} <= places
+    assert found[4] == [""]
+    redacted = {r.doc_id: r.text for r in redact_private_data(rows).collect()}
+    assert not any(re.search("[0-9]", redacted[i]) for i in (1, 2, 3)) and redacted[4] == texts[4]
+
+
 def test_budget_goes_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([(["a", "x"], 10), (["a", "y"], 1000), (["b", "z"], 1000), (["b", None], 1000)], "path array<string>, supply long")
     got = {tuple(r.path): round(r.budget, 6) for r in leaf_budgets(leaves, ["1", "1"], 600 / 3010).collect()}
