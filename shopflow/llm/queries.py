@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm.chats import format_chats, formatted_text, learned_text, read_turns
 from shopflow.llm.encoders import tokenizer_path
+from shopflow.llm.hard_negatives import hard_negatives
 from shopflow.llm.mixing import mix_documents
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.private_data import find_private_data
 from shopflow.llm.quality_cascade import quality_verdicts
 from shopflow.llm.quality_model import fit_quality, with_statistics
+from shopflow.llm.search import ranked_search
 from shopflow.llm.token_counts import token_counts
 from shopflow.llm.vector_duplicates import vector_duplicates
 from shopflow.llm.web_archive import read_archives, write_archives
@@ -82,3 +85,29 @@ def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return find_private_data(load(spark, sf_dir, "documents"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation: what can be read back from its formatted text, and what a model learns from it.
+
+    ``turns_sha256`` covers role and text of every turn, each followed by a line break; ``loss_chars``
+    and ``loss_sha256`` cover the learned text.
+    """
+    chats = format_chats(turns)
+    text, learned = formatted_text(F.col("segments")).alias("text"), learned_text(F.col("segments")).alias("learned")
+    read = chats.select("conv_id", "in_order", text, learned).withColumn("turns", read_turns(F.col("text")))
+    lines = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"), F.length("text").cast("long").alias("formatted_chars"), "in_order",
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(load(spark, sf_dir, "documents"), load(spark, sf_dir, "benchmark"))
+
+
+def vector_hard_negatives(rows: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth embedding, by id, and its five best positives."""
+    return hard_negatives(rows, F.col("vec_id") % 100 == 0)
