@@ -29,14 +29,27 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
 
 
+def _with_small_sigmas(text: Column) -> Column:
+    """The text with every capital sigma as the whole text's lower case has it.
+
+    It is the only letter whose lower case depends on its neighbours, beyond punctuation too, so it
+    has to be settled before the text is cut.  All but one letter keep their length in lower case;
+    that one, a dotted capital I, is exchanged for a plain one to keep places equal.
+    """
+    characters = lambda value: F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0))
+    lowered = characters(F.lower(F.translate(text, "\u0130", "I")))
+    settled = F.zip_with(characters(text), lowered, lambda c, low: F.when(c == "\u03a3", low).otherwise(c))
+    return F.when(text.contains("\u03a3"), F.array_join(settled, "")).otherwise(text)
+
+
 def title_case(text: Column) -> Column:
-    """Title-case each letter that starts the text or follows a non-letter; lower-case other letters.
+    """Title-case each letter that starts the text or follows a non-letter; other letters are as in ``lower(text)``.
 
     The text is cut into alternating runs of letters and non-letters; a letter run gets its
-    first letter title-cased and the rest as in the lower-cased run, and non-letter runs are kept as they are
+    first letter title-cased and the rest in lower case, and non-letter runs are kept as they are
     (so numerals with case forms, such as Roman numerals, stay unchanged).
     """
-    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
+    runs = F.regexp_extract_all(_with_small_sigmas(text), F.lit(r"\p{L}+|\P{L}+"), 0)
     styled = F.transform(
         runs,
         lambda r: F.when(

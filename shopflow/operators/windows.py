@@ -40,3 +40,30 @@ def top_ranked(df: DataFrame, keys: list[str], col: str, k: int = 1, out: str =
 def numbered(df: DataFrame, order: list[Column], out: str = "position") -> DataFrame:
     """Adds a 1-based position in ``order``; for small, already limited results only."""
     return df.withColumn(out, F.row_number().over(Window.orderBy(*order)))
+
+
+# Stretches into which all rows are cut to rank them.
+RANK_STRETCHES = 200
+
+
+def with_lower_count(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Adds the number of rows whose ``col`` is strictly lower; null where ``col`` is null.
+
+    No task sorts all rows: estimated quantiles cut the values into stretches, whose sizes are summed
+    up first, and each stretch is then counted on its own.  The estimate only decides how even
+    the stretches are.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    points = [i / RANK_STRETCHES for i in range(1, RANK_STRETCHES)]
+    number = F.unix_date(col) if dict(df.dtypes)[col] == "date" else F.col(col).cast("double")
+    cuts = counts.agg(F.percentile_approx(number, points, 10 * RANK_STRETCHES)).first()[0] or []
+    stretch = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))).cast("array<double>"), lambda cut: cut < number))
+    counts = counts.withColumn("_stretch", stretch)
+    # One row per stretch.
+    before = counts.groupBy("_stretch").agg(F.sum("_n").alias("_size")).withColumn(
+        "_before", F.sum("_size").over(Window.orderBy("_stretch")) - F.col("_size")
+    )
+    earlier = Window.partitionBy("_stretch").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
+    lower = counts.join(F.broadcast(before.select("_stretch", "_before")), "_stretch")
+    lower = lower.select(F.col(col), (F.col("_before") + F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias(out))
+    return df.join(lower, col, "left")

@@ -126,14 +126,18 @@ def weekly_sales_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 SKETCH_LG_K = 12
 
 
-def approx_distinct(col: str, lg_k: int = SKETCH_LG_K):
-    """Estimated number of distinct non-null text values (Apache DataSketches HLL, mergeable across tasks).
+def distinct_sketch(col: str, lg_k: int = SKETCH_LG_K):
+    """A sketch of the distinct non-null text values (Apache DataSketches HLL), mergeable across tasks and with others.
 
     Values are prefixed with one fixed character before hashing, which keeps them distinct and
     makes the empty string count as a value (the sketch would skip it).
     """
-    keyed = F.concat(F.lit("#"), F.col(col).cast("string"))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_k))
+    return F.hll_sketch_agg(F.concat(F.lit("#"), F.col(col).cast("string")), lg_k)
+
+
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct non-null text values."""
+    return F.hll_sketch_estimate(distinct_sketch(col, lg_k))
 
 
 def weekly_invoices_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -340,6 +344,15 @@ CLEAN_COLUMNS = [
 ]
 
 
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """The lines that a cleansing load keeps: exact repeats once, those without a readable time dropped.
+
+    ``invoiced_at`` is their time, ``cents`` their amount.
+    """
+    timed = lines.distinct().withColumn("invoiced_at", parse_invoice_timestamp(F.col("invoice_date")))
+    return timed.where(F.col("invoiced_at").isNotNull()).withColumn("cents", line_cents(F.col("quantity"), F.col("unit_price")))
+
+
 def cleanse_invoice_lines(lines: DataFrame, clean_table: str, quarantine_table: str, location: str) -> None:
     """Drop exact repeats, type the invoice time, add amounts; unreadable dates go to quarantine.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.operators.joins import match_wildcards
+from shopflow.functions.dates import parse_invoice_day
+from shopflow.operators.joins import match_wildcards, with_own_shuffle
+from shopflow.plans.invoices import INVOICE_LINES_CLEANSE_SQL
 from shopflow.workspace import load
 
 WILDCARD_RULE_MATCH_SQL = r"""
@@ -43,6 +45,10 @@ FROM ranked r JOIN (SELECT stock_code, count(*) AS n FROM b GROUP BY 1) t ON r.s
 WHERE place <= 5"""
 
 
+# Products of one invoice whose pairs are made together.
+BASKET_STRETCH = 500
+
+
 def companions(lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """For each catalog product, the ``k`` others most often bought on the same invoices.
 
@@ -51,9 +57,13 @@ def companions(lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """
     bought = lines.where("quantity > 0").select("invoice_no", "stock_code").join(products.select("stock_code"), "stock_code", "left_semi")
     baskets = bought.groupBy("invoice_no").agg(F.sort_array(F.collect_set("stock_code")).alias("codes"))
+    # A large invoice's pairs arise in parts, each from a stretch of its products, that different tasks take.
+    stretch = F.explode(F.sequence(F.lit(1), F.size("codes"), F.lit(BASKET_STRETCH)))
+    large = F.size("codes") > BASKET_STRETCH
+    parts = baskets.where(~large).withColumn("from", F.lit(1)).unionByName(with_own_shuffle(baskets.where(large).withColumn("from", stretch)))
     # Each product also meets itself: that count is the number of invoices it is on.
-    firsts = baskets.select("codes", F.posexplode("codes").alias("at", "a"))
-    pairs = firsts.select("a", F.explode(F.slice("codes", F.col("at") + 1, F.size("codes"))).alias("b"))
+    firsts = parts.select("codes", "from", F.posexplode(F.slice("codes", F.col("from"), BASKET_STRETCH)).alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("codes", F.col("from") + F.col("at"), F.size("codes"))).alias("b"))
     counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_invoices"))
     sides = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b"))).otherwise(
         F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -69,3 +79,32 @@ def companions(lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
 def product_companions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per catalog product, the five products most often bought on the same invoices."""
     return companions(load(spark, sf_dir, "invoice_lines"), load(spark, sf_dir, "products"))
+
+
+# ---------------------------------------------------------------- stock cover
+
+STOCK_DAYS = 90
+
+PRODUCT_STOCK_COVER_SQL = f"""
+WITH l AS (SELECT *, CAST(invoiced_at AS DATE) AS day FROM ({INVOICE_LINES_CLEANSE_SQL})),
+s AS (SELECT stock_code, sum(quantity) AS n FROM l WHERE day > (SELECT max(day) FROM l) - {STOCK_DAYS} GROUP BY 1)
+SELECT p.stock_code, p.quantity AS in_stock, CAST(coalesce(n, 0) AS BIGINT) AS units_sold,
+       CASE WHEN n > 0 THEN CAST(p.quantity AS DOUBLE) * {STOCK_DAYS} / n END AS days_left
+FROM products p LEFT JOIN s ON p.stock_code = s.stock_code"""
+
+
+def product_stock_cover(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per catalog product: stock, units sold in the last ninety days of sales, and the days the stock lasts at that rate.
+
+    Only the lines of those days are compared to find repeats.
+    """
+    lines = load(spark, sf_dir, "invoice_lines")
+    days = lines.select("invoice_date").distinct().select(parse_invoice_day(F.col("invoice_date")).alias("day"))
+    last = days.agg(F.max("day")).first()[0]
+    # The same text is the same day, so repeats stay together.
+    recent = lines.where(parse_invoice_day(F.col("invoice_date")) > F.date_sub(F.lit(last).cast("date"), STOCK_DAYS)).distinct()
+    sold = recent.groupBy("stock_code").agg(F.sum("quantity").alias("units"))
+    products = load(spark, sf_dir, "products").select("stock_code", F.col("quantity").alias("in_stock"))
+    found = products.join(sold, "stock_code", "left")
+    days_left = F.when(F.col("units") > 0, F.col("in_stock").cast("double") * STOCK_DAYS / F.col("units"))
+    return found.select("stock_code", "in_stock", F.coalesce("units", F.lit(0)).cast("bigint").alias("units_sold"), days_left.alias("days_left"))

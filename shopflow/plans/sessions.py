@@ -6,10 +6,11 @@ kept as is when negative.  Every event counts, repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.nested import distinct_keys, entry_value, last_entry_per_key, upsert_entries
+from shopflow.functions.weblog import seconds_to_time
 from shopflow.operators.aggregates import duration_stats
 from shopflow.workspace import load
 
@@ -108,3 +109,40 @@ def session_attribute_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     first = upsert_entries(entries, {"channel": F.lit("web"), "device": F.lit("desktop")})
     updated = upsert_entries(first, {"channel": F.lit("app")})
     return views.select("session_id", "start_time", F.inline(updated)).select("session_id", "start_time", "key", "value")
+
+
+# ---------------------------------------------------------------- views open at once
+
+VIEW_PEAK_CONCURRENCY_SQL = """
+WITH v AS (SELECT DISTINCT session_id, start_time, stop_time FROM view_sessions WHERE stop_time > start_time),
+hours AS (SELECT DISTINCT unnest(generate_series(start_time // 3600, (stop_time - 1) // 3600)) AS h FROM v),
+moments AS (SELECT start_time AS moment FROM v UNION SELECT h * 3600 FROM hours),
+levels AS (SELECT moment, count(*) AS views FROM moments JOIN v ON start_time <= moment AND moment < stop_time GROUP BY 1)
+SELECT make_timestamp(moment // 3600 * 3600000000) AS hour, max(views) AS peak_views, make_timestamp(min_by(moment, (-views, moment)) * 1000000) AS peak_at
+FROM levels GROUP BY moment // 3600"""
+
+
+def peak_by_hour(views: DataFrame, start: str = "start_time", stop: str = "stop_time") -> DataFrame:
+    """Per hour since 1970 in which any view is open: the most open at once, and the first second with so many.
+
+    Views only matter by how many begin and end in each second.  What is open when an hour begins comes
+    from the sums of the hours before it, so every hour is then swept on its own.
+    """
+    ends = views.select(F.explode(F.array(F.struct(F.col(start).alias("at"), F.lit(1).alias("change")), F.struct(F.col(stop).alias("at"), F.lit(-1).alias("change")))).alias("e"))
+    seconds = ends.groupBy("e.at").agg(F.sum("e.change").alias("change")).withColumn("hour", F.floor(F.col("at") / 3600))
+    # One row per clock hour, however many views there are.
+    in_order = Window.orderBy("hour")
+    hours = seconds.groupBy("hour").agg(F.sum("change").alias("change"))
+    hours = hours.select("hour", F.sum("change").over(in_order).alias("open"), F.lead("hour").over(in_order).alias("next")).where("open > 0")
+    carried = hours.select(F.explode(F.sequence(F.col("hour") + 1, F.col("next"))).alias("hour"), F.col("open").alias("change"))
+    moments = seconds.unionByName(carried.withColumn("at", F.col("hour") * 3600)).groupBy("hour", "at").agg(F.sum("change").alias("change"))
+    level = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    peaks = moments.withColumn("open", level).groupBy("hour").agg(F.max(F.struct("open", (-F.col("at")).alias("earliest"))).alias("peak"))
+    return peaks.where("peak.open > 0").select("hour", F.col("peak.open").alias("peak_views"), (-F.col("peak.earliest")).alias("peak_at"))
+
+
+def view_peak_concurrency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each hour, the greatest number of page views open at the same moment, and when that was."""
+    views = load(spark, sf_dir, "view_sessions").select("session_id", "start_time", "stop_time").where("stop_time > start_time").distinct()
+    peaks = peak_by_hour(views)
+    return peaks.select(seconds_to_time(F.col("hour") * 3600).alias("hour"), "peak_views", seconds_to_time(F.col("peak_at")).alias("peak_at"))

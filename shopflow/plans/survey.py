@@ -320,6 +320,25 @@ def survey_responses_cleanse(spark: SparkSession, sf_dir: str, database: str = "
     return read_table(spark, table)
 
 
+# ---------------------------------------------------------------- treatment factors
+
+FACTORS = ["gender_label", "country", "state", "self_employed", "family_history", "work_interfere", "no_employees", "remote_work", "tech_company"]
+
+SURVEY_TREATMENT_FACTORS_SQL = f"""
+WITH a AS (UNPIVOT (SELECT treatment, {", ".join(FACTORS)} FROM ({SURVEY_RESPONSES_CLEANSE_SQL}) WHERE treatment IS NOT NULL)
+           ON {", ".join(FACTORS)} INTO NAME question VALUE answer)
+SELECT question, answer, count(*) AS forms, count(*) FILTER (treatment = 'Yes') AS treated, count(*) FILTER (treatment = 'Yes') / count(*) AS treatment_rate
+FROM a GROUP BY 1, 2"""
+
+
+def survey_treatment_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every question and answer of the clean forms: how many gave it, and how many of those sought treatment."""
+    forms = clean_forms(load(spark, sf_dir, "survey_responses")).where("treatment IS NOT NULL").select("treatment", *FACTORS)
+    answers = forms.unpivot("treatment", FACTORS, "question", "answer").where("answer IS NOT NULL")
+    counted = answers.groupBy("question", "answer").agg(F.count(F.lit(1)).alias("forms"), F.count_if(F.col("treatment") == "Yes").alias("treated"))
+    return counted.withColumn("treatment_rate", F.col("treated") / F.col("forms"))
+
+
 def _new_database(spark: SparkSession, prefix: str) -> str:
     name = fresh_name(prefix)
     ensure_database(spark, name, fresh_dir(spark, name))

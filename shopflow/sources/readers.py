@@ -13,16 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopflow.workspace import fresh_dir
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True,
              mode: str = "PERMISSIVE", date_format: str | None = None, null_value: str | None = None,
              sampling_ratio: float | None = None, multiline: bool = False, keep_spaces: bool = True,
-             extra: Mapping[str, str] | None = None) -> DataFrame:
+             line_end: str | None = "\n", extra: Mapping[str, str] | None = None) -> DataFrame:
     """Read CSV with a declared schema, or with types inferred from all or a sample of the rows.
 
     ``mode="FAILFAST"`` makes the first record that does not fit the schema fail the job.
     ``null_value`` is the text read as null (empty fields are null by default).
-    ``multiline`` allows quoted line breaks; such files are read whole by one task each.
+    ``multiline`` allows quoted line breaks; such files are read whole by one task each.  Their
+    records end with ``line_end``.  With None, each file's first line break is taken for it, which
+    goes wrong when that break is part of a quoted field.
     """
     reader = spark.read.option("header", header).option("mode", mode)
     if keep_spaces:
@@ -40,6 +44,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     reader = reader.option("escape", '"')  # a quote inside quoted text is doubled
     if multiline:
         reader = reader.option("multiLine", True)
+        if line_end is not None:
+            reader = reader.option("lineSep", line_end)
     for key, value in (extra or {}).items():
         reader = reader.option(key, value)
     return reader.csv(path)
@@ -70,11 +76,16 @@ def fitting_types(texts: DataFrame, columns: list[str]) -> dict[str, str | None]
 def read_csv_sampled(spark: SparkSession, path: str, sampling_ratio: float = 0.0001, multiline: bool = True) -> DataFrame:
     """Headed CSV whose column types (bigint, double, timestamp_ntz or string) are inferred from the data.
 
-    A sample of the rows shows which columns hold free text; only the others are then checked on
-    all rows.  So the types, like the rows, never depend on the sample, and every value fits its type.
+    The files are parsed once, into a columnar copy of their texts under the shared output folder.  A
+    sample of its rows shows which columns hold free text; only the others are then read to check
+    their types on all rows.  So the types, like the rows, never depend on the sample, and every value
+    fits its type.
     """
     # An empty field is null but a quoted empty one is text; a null token that no text holds keeps them apart.
-    texts = read_csv(spark, path, header=True, multiline=multiline, null_value="\uffff", extra={"inferSchema": "false"})
+    parsed = read_csv(spark, path, header=True, multiline=multiline, null_value="\uffff", extra={"inferSchema": "false"})
+    copy = fresh_dir(spark, "csv_texts")
+    parsed.write.parquet(copy)
+    texts = spark.read.schema(parsed.schema).parquet(copy)
     types = fitting_types(texts.sample(sampling_ratio, seed=1), texts.columns)
     types |= fitting_types(texts, [c for c, kind in types.items() if kind != "string"])
     return texts.select(*[F.col(c).cast(types[c] or "string").alias(c) for c in texts.columns])
@@ -121,13 +132,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_positional(spark: SparkSession, path: str, fields: Mapping[str, tuple[int, str]],
-                    sep: str = ",", multiline: bool = True) -> DataFrame:
+                    sep: str = ",", multiline: bool = True, line_end: str | None = "\n") -> DataFrame:
     """Headerless delimited records turned into typed columns by 1-based field position.
 
     ``fields`` maps an output name to ``(position, type)``.  Quoted fields keep their
     delimiters and line breaks; a value that does not fit its type becomes null.
     """
-    raw = read_csv(spark, path, schema=None, header=False, multiline=multiline,
+    raw = read_csv(spark, path, schema=None, header=False, multiline=multiline, line_end=line_end,
                    extra={"inferSchema": "false", "sep": sep})
     return raw.select(*[F.col(f"_c{pos - 1}").try_cast(t).alias(name) for name, (pos, t) in fields.items()])
 

@@ -8,8 +8,8 @@ or counted twice across stops, restarts or lost executors.
 
 * Aggregates run in complete mode; every micro-batch overwrites the sink with the whole
   current result, which makes a retried batch harmless.
-* The flight status table has a row for every flight, so its batches append changed rows only,
-  and the newest row of a flight is its status.
+* The flight status and visits tables have a row for every flight or visit, so their batches save
+  changed rows only (see ``versions``).
 * The table load appends through the file sink, whose commit log makes each batch's files
   visible exactly once.
 * No watermark is set, because late events must count like any other; the state is keyed
@@ -25,8 +25,11 @@ from pyspark.sql.types import StructType
 
 from shopflow.functions.dates import iso_week, parse_invoice_day
 from shopflow.functions.money import cents_to_amount, line_cents
-from shopflow.plans.weblogs import referrer_hits
+from shopflow.functions.weblog import seconds_to_time
+from shopflow.operators.joins import with_own_shuffle
+from shopflow.plans.weblogs import ACCESS_LOG_VISITS_SQL, VISIT_GAP_SECONDS, referrer_hits, visit_slots, visits_of
 from shopflow.sources.readers import read_parquet
+from shopflow.streaming.versions import Merge, read_versions, save_batch
 from shopflow.workspace import default_parallelism, fresh_dir, session_settings, table_path
 
 
@@ -93,21 +96,13 @@ def run_append(rows: DataFrame, sink: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def run_update(result: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> None:
-    """Runs a streaming aggregate over everything available, appending only the rows that changed to ``sink``.
-
-    A batch that is repeated after a failure appends equal rows again; readers keep the newest row
-    of each key, so that changes nothing.
-    """
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(sink)
-
+def run_update(result: DataFrame, table: str, checkpoint: str, merge: Merge, state_partitions: int | None = None) -> None:
+    """Runs a streaming aggregate over everything available, saving only the rows that changed to a versioned ``table``."""
     spark = result.sparkSession
     with session_settings(spark, _state_settings(spark, state_partitions)):
         query = (
             result.writeStream.outputMode("update")
-            .foreachBatch(publish)
+            .foreachBatch(lambda batch, batch_id: save_batch(batch, batch_id, table, merge))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
@@ -218,6 +213,11 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     return reports.groupBy("id").agg(F.count(F.lit(1)).alias("report_count"), F.max(report).alias("report"))
 
 
+def newest_status(versions: DataFrame) -> DataFrame:
+    """One row per flight: a flight's report count only grows, so its greatest row is the newest."""
+    return versions.groupBy("id").agg(F.max(F.struct("report_count", "report")).alias("s")).select("id", "s.report_count", "s.report")
+
+
 def flight_status_stream(spark: SparkSession, sf_dir: str, source: str | None = None,
                          work: str | None = None, runs: int = 2) -> DataFrame:
     """Keeps each flight's current operation status while reports and corrections arrive in any order."""
@@ -225,10 +225,67 @@ def flight_status_stream(spark: SparkSession, sf_dir: str, source: str | None =
     work = work or fresh_dir(spark, "flight_status_stream")
     schema = spark.read.parquet(source).schema
     for _ in range(runs):
-        run_update(latest_reports(read_stream(spark, source, schema)), f"{work}/changes", f"{work}/checkpoint")
-    # A flight's report count only grows, so its greatest row is the newest.
-    newest = read_parquet(spark, f"{work}/changes").groupBy("id").agg(F.max(F.struct("report_count", "report")).alias("s"))
-    return newest.select("id", *[f"s.report.{c}" for c in ("dep_time", "wheels_on", "taxi_in", "arr_time", "cancelled", "reported_at")], "s.report_count")
+        latest = latest_reports(read_stream(spark, source, schema))
+        run_update(latest, f"{work}/status", f"{work}/checkpoint", newest_status)
+    newest = newest_status(read_versions(spark, f"{work}/status", latest.schema))
+    return newest.select("id", *[f"report.{c}" for c in ("dep_time", "wheels_on", "taxi_in", "arr_time", "cancelled", "reported_at")], "report_count")
+
+
+# ---------------------------------------------------------------- live visits
+
+ACCESS_LOG_LIVE_VISITS_SQL = f"""
+WITH v AS ({ACCESS_LOG_VISITS_SQL})
+SELECT *, visit_end >= (SELECT max(visit_end) FROM v) - INTERVAL 30 MINUTE AS is_open FROM v"""
+
+
+def merged_slots(slots: DataFrame) -> DataFrame:
+    """Summaries of the same client, half hour and path made one."""
+    return slots.groupBy("ip", "slot", "request").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("hits").alias("hits"))
+
+
+def newest_visits(versions: DataFrame) -> DataFrame:
+    """For each client, the visits written last."""
+    newest = versions.groupBy("ip").agg(F.max("version").alias("version"))
+    return versions.join(with_own_shuffle(newest), ["ip", "version"]).select(*versions.columns)
+
+
+def update_visits(batch: DataFrame, batch_id: int, work: str) -> None:
+    """Works one batch of log lines into the visits table under ``work``.
+
+    A late line may change any visit of its client, so all visits of the clients in the batch are
+    written anew, from the half-hour summaries of their lines so far.
+    """
+    slots = visit_slots(batch)
+    save_batch(slots, batch_id, f"{work}/slots", merged_slots)
+    spark = batch.sparkSession
+    clients = spark.read.schema(slots.schema).parquet(f"{work}/slots/changes/batch={batch_id}").select("ip").distinct()
+    kept = read_versions(spark, f"{work}/slots", slots.schema, batch_id).join(clients, "ip", "left_semi")
+    save_batch(visits_of(kept).withColumn("version", F.lit(batch_id).cast("bigint")), batch_id, f"{work}/visits", newest_visits)
+
+
+def current_visits(spark: SparkSession, work: str) -> DataFrame:
+    """The visits table: ``is_open`` where the latest request of all came at most thirty minutes after the visit's last."""
+    schema = StructType.fromDDL("ip string, visit_start bigint, last bigint, hits bigint, paths bigint, version bigint")
+    versions = read_versions(spark, f"{work}/visits", schema)
+    latest = versions.agg(F.max("last")).first()[0]
+    at = lambda seconds: seconds_to_time(F.col(seconds))
+    return newest_visits(versions).select(
+        "ip", at("visit_start").alias("visit_start"), at("last").alias("visit_end"), "hits", "paths", (F.col("last") >= F.lit(latest) - VISIT_GAP_SECONDS).alias("is_open")
+    )
+
+
+def access_log_live_visits(spark: SparkSession, sf_dir: str, source: str | None = None, work: str | None = None, runs: int = 2) -> DataFrame:
+    """Keeps the web site's visits current while log lines arrive in any order, and tells which are still open."""
+    source = source or table_path(sf_dir, "access_log")
+    work = work or fresh_dir(spark, "live_visits")
+    schema = spark.read.parquet(source).schema
+    for _ in range(runs):
+        query = (
+            read_stream(spark, source, schema).writeStream.foreachBatch(lambda batch, batch_id: update_visits(batch, batch_id, work))
+            .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+    return current_visits(spark, work)
 
 
 # ---------------------------------------------------------------- table load

@@ -206,3 +206,13 @@ def test_dates_take_the_whole_text(spark):
 def test_title_case_mappings(spark):
     got = one_col(spark, ["ßa", "ΑΣ", "ǆo x", "o'NEIL"]).select(text.title_case(F.col("s"))).collect()
     assert [r[0] for r in got] == ["Ssa", "Ας", "ǅo X", "O'Neil"]
+
+
+def test_title_case_letters_after_letters_equal_the_lower_case_text(spark):
+    texts = ["ΟΔΟΣ.ΑΒ", "ΟΔΟΣ'ΑΒ ΣΑΣ", "ΑΣ", "ΟΣ. ΣΟΣ", "Σ", "ΑΣ\u0301Β"]
+    got = one_col(spark, texts).select("s", text.title_case(F.col("s")), F.lower("s")).collect()
+    for original, titled, lowered in got:
+        for i in range(1, len(original)):
+            if original[i - 1].isalpha() and original[i].isalpha():
+                assert titled[i] == lowered[i], (original, titled)
+    assert got[0][1] == "Οδοσ.Αβ"

@@ -171,6 +171,20 @@ def test_overwrite_table_is_idempotent(spark, small):
     assert a == b
 
 
+@pytest.mark.parametrize("broken", ["a\rb", "a\r\nb", "a\nb", "\r"])
+def test_line_breaks_inside_the_first_record_keep_all_records(spark, tmp_path, broken):
+    rows = [("1", broken, "30"), ("2", "x\r\ny", "41"), ("3", "plain", "52")]
+    spark.createDataFrame(rows, "id string, note string, age string").coalesce(1).write.options(escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path / "f"))
+    got = readers.read_positional(spark, str(tmp_path / "f"), {"id": (1, "string"), "note": (2, "string"), "age": (3, "bigint")}).collect()
+    assert sorted(tuple(r) for r in got) == [(i, note, int(age)) for i, note, age in rows]
+
+
+def test_positional_records_of_another_line_end(spark, tmp_path):
+    (tmp_path / "f.csv").write_bytes(b'1,"a\nb",30\r\n2,c,41\r\n')
+    got = readers.read_positional(spark, str(tmp_path / "f.csv"), {"note": (2, "string"), "age": (3, "bigint")}, line_end="\r\n").collect()
+    assert sorted(tuple(r) for r in got) == [("a\nb", 30), ("c", 41)]
+
+
 def test_append_csv_uses_table_schema(spark, tmp_path):
     # Made-up survey batch.
     db = fresh_name("t")

@@ -117,28 +117,18 @@ def test_title_case_matches_python(spark):
     import unicodedata
 
     rng = random.Random(SEED + 4)
-    pieces = ["a", "B", "é", "Ö", "ß", "1", " ", "-", "'", "Ⅻ", "ǆ", "σ", "Σ", "日", "\n", "x2y"]
+    pieces = ["a", "B", "é", "Ö", "ß", "1", " ", "-", "'", "Ⅻ", "ǆ", "σ", "Σ", "ς", "İ", ".", "\u0301", "😀", "日", "\n", "x2y"]
     values = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 10))) for _ in range(600)] + [None]
 
     def py(s):
-        # Letter runs get their first letter title-cased and the rest lower-cased as one piece
-        # (so a final capital sigma at a run's end becomes a final small sigma).
+        # Letters after letters are those of the whole text's lower case, where a final sigma has its own form.
         if s is None:
             return None
-        runs = []
-        for ch in s:
+        low, out, after_letter = s.replace("\u0130", "I").lower(), [], False
+        for ch, small in zip(s, low, strict=True):
             letter = unicodedata.category(ch).startswith("L")
-            if runs and runs[-1][0] == letter:
-                runs[-1][1].append(ch)
-            else:
-                runs.append((letter, [ch]))
-        runs = ["".join(chars) for _, chars in runs]
-        out = []
-        for run in runs:
-            if unicodedata.category(run[0]).startswith("L"):
-                out.append(run[0].title() + run.lower()[1:])
-            else:
-                out.append(run)
+            out.append(ch if not letter else ch.title() if not after_letter else ch.lower() if ch == "\u0130" else small)
+            after_letter = letter
         return "".join(out)
 
     df = spark.createDataFrame([(v,) for v in values], "s string")
