@@ -9,7 +9,7 @@ elsewhere count when their own score, or that of a path next to them, stands out
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,8 +34,14 @@ AROUND_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disclaimer footer "
     "menu modal nav navbar navigation newsletter notice popup promo promoted related search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-#: A mark is taken for wrong from this part of the page's unlinked text: a name or element of its own, and a word within a longer name or a form.
+#: A mark is taken for wrong from this part of the page's unlinked text: a name or element of its own, and a form or a longer name with such a word.
 CLEAR, VAGUE = 0.9, 0.3
+#: Words that mark what readers wrote, also within longer names.
+READERS = set("comment comments".split())
+#: Elements of running text, which a word within a longer name never marks.
+TEXT = HEADINGS | set("p blockquote pre li dd dt td th figcaption".split())
+#: Text under a longer name with another such word is kept from this part of the best path's score.
+DOUBTED = 0.04
 #: The container has at least this part of the page's score.
 CONTAINED = 0.75
 #: The least part of the best path's score for paths outside of the container, and for loose text inside it.
@@ -49,7 +55,7 @@ class _Path:
 
     def __init__(self, parent: int, tag: str, limit: float, main: bool) -> None:
         self.parent, self.tag, self.limit, self.main = parent, tag, limit, main
-        self.around = False
+        self.around = self.doubted = False
         self.plain = self.linked = self.marks = self.times = 0
 
     def score(self) -> float:
@@ -63,8 +69,10 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.paths = [_Path(-1, "", 0.0, False)]
         self.known: dict[tuple, int] = {}
-        #: Open elements: tag, path, whether inside a link, whether hidden.
-        self.open: list[tuple[str, int, bool, bool]] = []
+        #: Open elements: tag, path, whether inside a link, whether hidden, and the path of the block around.
+        self.open: list[tuple[str, int, bool, bool, int]] = []
+        #: How often each tag is open, and where the page's head is.
+        self.times_open: Counter[str] = Counter()
         self.blocks: list[tuple[int, list[tuple[int, bool, str]]]] = []
         self.pieces: list[tuple[int, bool, str]] = []
         self.block = 0
@@ -74,58 +82,62 @@ class _Blocks(HTMLParser):
             self.blocks.append((self.block, self.pieces))
         self.pieces = []
 
+    def close_from(self, place: int) -> None:
+        self.times_open.subtract(tag for tag, *_ in self.open[place:])
+        del self.open[place:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in IN_HEAD and tag != "head":
-            for i, (name, *_) in enumerate(self.open):
-                if name == "head":  # its end tag may be left out
-                    del self.open[i:]
-                    break
+        if self.times_open["head"] and tag not in IN_HEAD and tag != "head":  # its end tag may be left out
+            self.close_from(next(i for i, (name, *_) in enumerate(self.open) if name == "head"))
         if tag not in INLINE:
             self.end_block()
             while tag not in VOID and any(t == "p" for t, *_ in self.open[-4:]):  # a new block ends an open paragraph
-                self.open.pop()
+                self.close_from(len(self.open) - 1)
             if tag == "li" and self.open and self.open[-1][0] == "li":
-                self.open.pop()
+                self.close_from(len(self.open) - 1)
         if tag in VOID:
             return
-        _, parent, linked, hidden = self.open[-1] if self.open else ("", 0, False, False)
+        _, parent, linked, hidden, block = self.open[-1] if self.open else ("", 0, False, False, 0)
         path = parent if hidden else self.path_of(parent, tag, dict(attrs))
-        self.open.append((tag, path, linked or tag == "a", hidden or tag in HIDDEN))
+        self.open.append((tag, path, linked or tag == "a", hidden or tag in HIDDEN, block if tag in INLINE else path))
+        self.times_open[tag] += 1
 
     def path_of(self, parent: int, tag: str, attrs: dict[str, str | None]) -> int:
         inside_main = self.paths[parent].main
         names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).lower().split()
-        limit = 0.0
+        limit, words = 0.0, set(re.findall("[a-z]+", " ".join(names)))
+        doubted = not (tag in INLINE or tag in TEXT or AROUND_WORDS.isdisjoint(words))
         if tag in AROUND or (tag == "header" and not inside_main) or not AROUND_WORDS.isdisjoint(names):
             limit = CLEAR
-        elif tag == "form" or (tag not in INLINE and not AROUND_WORDS.isdisjoint(re.findall("[a-z]+", " ".join(names)))):
+        elif tag == "form" or (doubted and not READERS.isdisjoint(words)):
             limit = VAGUE
         if tag in ("html", "body"):
-            limit = 0.0
+            limit, doubted = 0.0, False
         if tag in INLINE and not limit:
             return parent
-        key = (parent, tag, attrs.get("class"), limit)
+        key = (parent, tag, attrs.get("class"), limit, doubted)
         if key not in self.known:
             self.known[key] = len(self.paths)
             self.paths.append(_Path(parent, tag, limit, inside_main or tag in MAIN))
+            self.paths[-1].doubted = doubted
         return self.known[key]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in range(len(self.open) - 1, -1, -1) if self.times_open[tag] else ():
             if self.open[i][0] == tag:
-                del self.open[i:]
+                self.close_from(i)
                 break
             if tag in INLINE and self.open[i][0] not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
-        _, path, linked, hidden = self.open[-1] if self.open else ("", 0, False, False)
+        _, path, linked, hidden, block = self.open[-1] if self.open else ("", 0, False, False, 0)
         if hidden:
             return
         if not self.pieces:
-            self.block = next((p for t, p, *_ in reversed(self.open) if t not in INLINE), 0)
+            self.block = block
         self.pieces.append((path, linked, data))
 
 
@@ -138,7 +150,10 @@ def _summed(paths: list[_Path], own: list[float]) -> list[float]:
 
 
 def _leave_out_surroundings(page: _Blocks) -> None:
-    """Sets ``around`` on marked paths and all below them, unless a mark covers so much text that it must be wrong."""
+    """Sets ``around`` on marked paths and all below them, unless a mark covers so much text that it must be wrong.
+
+    A mark that is part of a longer name leaves nothing out by itself: ``doubted`` paths need a better score.
+    """
     plain = [0.0] * len(page.paths)
     for _, pieces in page.blocks:
         for path, linked, data in pieces:
@@ -147,6 +162,8 @@ def _leave_out_surroundings(page: _Blocks) -> None:
         held = _summed(page.paths, [0.0 if path.around else n for path, n in zip(page.paths, plain)])
         for path, n in zip(page.paths[1:], held[1:]):
             path.around |= page.paths[path.parent].around or (path.limit == limit and n <= limit * held[0])
+    for path, n in zip(page.paths[1:], held[1:]):
+        path.doubted = page.paths[path.parent].doubted or (path.doubted and n <= VAGUE * held[0])
 
 
 def _container(paths: list[_Path]) -> int:
@@ -178,7 +195,9 @@ def _chosen(paths: list[_Path]) -> list[bool]:
         part[i] = i != container and (path.tag in PARTS or (i > 0 and part[path.parent]))
         links = path.linked > LINKED * (path.linked + path.plain)
         if path.tag in HEADINGS and (inside[i] or (path.tag == "h1" and path.parent in above and not links)):
-            chosen.append(True)
+            chosen.append(not path.doubted or scores[i] >= LOOSE * best)
+        elif path.doubted:
+            chosen.append(not links and scores[i] >= DOUBTED * best)
         elif inside[i]:
             chosen.append(not (links and path.times >= LINKS) and (part[i] or scores[i] >= LOOSE * best))
         else:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -249,6 +250,20 @@ def test_marked_wrappers_keep_the_text_they_hold(page):
     assert main_text(page.format(f"{nav}<h1>Rivers</h1><p>{LONG}</p><p>End.</p>")) == f"Rivers\n{LONG.strip()}\nEnd."
 
 
+def test_part_of_a_class_name_never_removes_text():
+    marked = "<p class='no-ad'>Ordinary sentences, as such.</p><p class='lead share-quote'>More of them here.</p>"
+    quote = "Sand is what rivers leave behind, and silt is what they carry on, said the miller. Stones, he added, stay where they are, unless a flood comes; then all of it moves."
+    page = f"<body><article><h1>Rivers</h1><p>{LONG}</p>{marked}<div class='share-quote'>{quote}</div><div class='share-box'>Share this</div></article></body>"
+    assert main_text(page).split("\n")[2:] == ["Ordinary sentences, as such.", "More of them here.", quote]
+
+
+@pytest.mark.parametrize("tag", ["div", "b", "p", "li"])
+def test_deeply_nested_pages_take_little_time(tag):
+    began = time.process_time()
+    assert main_text(f"<{tag}>" * 50_000 + "text, yes." + f"</{tag}>" * 50_000) == "text, yes."
+    assert time.process_time() - began < 10
+
+
 def test_short_parts_of_a_text_stay_with_it():
     parts = "<div><ul><li>Sand</li><li>Silt</li></ul></div><blockquote><p>So it goes</p></blockquote><section><h2>Note</h2><p>Short.</p></section>"
     text = main_text(f"<body><div id='page'><section><p>{LONG}</p><p>{LONG}</p></section>{parts}</div><div class='footer'>Contact</div></body>")
