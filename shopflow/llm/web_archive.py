@@ -10,6 +10,7 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -29,15 +30,29 @@ INDEX = "id long, bundle string, frame_start long, frame_bytes long, record_star
 RECORD = "id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def warc_record(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One record: the page's HTTP response, or for a revisit only the response's header."""
+def _target(page: int | None, url: str | None) -> str:
+    """A page's address as one printable word; a page without one is named by its id."""
+    return "".join(c if c.isprintable() and c != " " else f"%{ord(c):02X}" for c in (f"urn:page:{page}" if url is None else url))
+
+
+def warc_record(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, refers_to_url: str | None, written: str) -> bytes:
+    """One record: the page's HTTP response, or for a revisit only the response's header.
+
+    ``written`` is the archive's time.  Page ids stand in fields of their own, since record ids are new for every record.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page is None else page}>"]
-    if url is not None:
-        lines.append("WARC-Target-URI: " + "".join(c if c.isprintable() and c != " " else f"%{ord(c):02X}" for c in url))
+    lines = [
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>",
+        f"WARC-Date: {written}", f"WARC-Target-URI: {_target(page, url)}",
+    ]
+    if page is not None:
+        lines.append(f"Page-ID: {page}")
     if refers_to is not None:
-        lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{refers_to}>"]
+        lines += [
+            "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To-Target-URI: {_target(refers_to, refers_to_url)}",
+            f"WARC-Refers-To-Date: {written}", f"Refers-To-Page-ID: {refers_to}",
+        ]
     lines += [f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -96,14 +111,14 @@ def _table(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if kind == "long" else pa.string()) for c, (_, kind) in zip(columns, fields)], [n for n, _ in fields])
 
 
-def _writer(folder: str):
+def _writer(folder: str, written: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = None
         for batch in batches:
-            for page, url, html, digest, refers_to in zip(*[batch.column(i) for i in range(5)]):
+            for page, url, html, digest, *refers_to in zip(*[batch.column(i) for i in range(6)]):
                 bundle = bundle or _Bundle(folder)
                 payload = html.as_buffer().to_pybytes()
-                bundle.add(page.as_py(), warc_record(page.as_py(), url.as_py(), payload, digest.as_py(), refers_to.as_py()))
+                bundle.add(page.as_py(), warc_record(page.as_py(), url.as_py(), payload, digest.as_py(), *[r.as_py() for r in refers_to], written))
                 if bundle.written >= BUNDLE_BYTES:
                     yield _table(bundle.close(), INDEX)
                     bundle = None
@@ -122,11 +137,14 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha2("html", 256))
-    long_ones = rows.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).select("id", "digest")
-    first = long_ones.groupBy("digest").agg(F.min("id").alias("refers_to"), F.max("id").alias("last")).where("refers_to < last").drop("last")
-    revisits = long_ones.join(keyed_side(first), "digest").where("id != refers_to").distinct()
-    records = rows.join(revisits, ["id", "digest"], "left").select("id", "url", "html", "digest", "refers_to")
-    return stored(records.mapInArrow(_writer(folder), INDEX), "archive-index")
+    long_ones = rows.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).select("id", "digest", "url")
+    lowest = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "url")))
+    first = long_ones.groupBy("digest").agg(lowest.alias("first"), F.max("id").alias("last")).where("first.id < last")
+    first = first.select("digest", F.col("first.id").alias("refers_to"), F.col("first.url").alias("refers_to_url"))
+    revisits = long_ones.join(keyed_side(first), "digest").where("id != refers_to").drop("url").distinct()
+    records = rows.join(revisits, ["id", "digest"], "left").select("id", "url", "html", "digest", "refers_to", "refers_to_url")
+    written = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return stored(records.mapInArrow(_writer(folder, written), INDEX), "archive-index")
 
 
 def _read(name: str, start: int, size: int) -> bytes:
@@ -155,7 +173,7 @@ def read_record(name: str, frame_start: int, frame_bytes: int, record_start: int
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import hashlib
 
-    number = lambda urn: int(urn[len("<urn:page:") : -1]) if urn and urn != "<urn:page:>" else None
+    number = lambda text: None if text is None else int(text)
     for batch in batches:
         for name in batch.column("bundle").to_pylist():
             for start, size in frames_of(name):
@@ -165,7 +183,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     stated = fields["WARC-Payload-Digest"].removeprefix("sha256:")
                     if fields["WARC-Type"] == "response" and (len(payload), hashlib.sha256(payload).hexdigest()) != (length, stated):
                         raise ValueError(f"damaged record {fields['WARC-Record-ID']} in {name}")
-                    rows.append((number(fields["WARC-Record-ID"]), length, stated, fields["WARC-Type"], number(fields.get("WARC-Refers-To"))))
+                    rows.append((number(fields.get("Page-ID")), length, stated, fields["WARC-Type"], number(fields.get("Refers-To-Page-ID"))))
                 yield _table(rows, RECORD)
 
 

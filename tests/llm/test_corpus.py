@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import time
@@ -206,13 +207,26 @@ def test_mix_takes_whole_epochs_then_a_prefix(spark):
 
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>" + "é" * 100
-    rows = [(3, "http://a b/\n", page), (1, None, page), (2, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "x\r\n\r\n" * 500_000), (None, "u", page)]
+    rows = [(3, "http://a b/\n", page), (1, None, page), (2, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "x\r\n\r\n" * 500_000), (None, "u", page), (4, "u", "short"), (3, "u", page)]
     index = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{tmp_path}/archives")
-    got = {r.page_id: r for r in read_archives(index).collect()}
-    assert len(got) == len(rows) and {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {3: 1}
-    assert {i: r.payload_bytes for i, r in got.items()} == {i: len((h or "").encode()) for i, _, h in rows}
-    for entry in index.where("id != 3").collect():
-        assert read_record(*entry[1:])[2].decode() == (dict((i, h) for i, _, h in rows)[entry.id] or "")
+    found = Counter(tuple(r) for r in read_archives(index).collect())
+    lowest, expected = {}, Counter()
+    for i, _, html in rows:
+        if i is not None:
+            lowest[html] = min(i, lowest.get(html, i))
+    for i, _, html in rows:
+        payload = (html or "").encode()
+        first = lowest.get(html) if i is not None and len(payload) >= 100 else None
+        again = first is not None and first != i
+        expected[(i, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if again else "response", first if again else None)] += 1
+    assert found == expected
+    headers = []
+    for entry in index.collect():
+        fields, _, payload = read_record(*entry[1:])
+        headers.append(fields)
+        assert fields["WARC-Type"] == "revisit" or payload.decode() in [h or "" for i, _, h in rows if i == entry.id]
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"]) and " " not in fields["WARC-Target-URI"]
+    assert len({fields["WARC-Record-ID"] for fields in headers}) == len(rows)
 
 
 def test_main_text_of_pages(spark):
