@@ -46,6 +46,8 @@ KINDS = [*STRICT, *LOOSE]
 BEFORE = 24
 SPAN = "struct<start:int,kind:int,end:int,value:string,before:string>"
 STRETCH = 200
+#: Stands for every character of a strict span while loose ones are searched for; it has no meaning in any text.
+BLANK = "\ue000"
 PERSONAL = r"(?i)(tel|phone|call|fax|mobile|card|visa|account|iban|ssn|security|token|key|secret|password|mail|contact)\W*(\w{0,6}\W*)?$"
 IMPERSONAL = r"(?i)(order|item|page|year|version|isbn|chapter|total|about|from|in|no|file|id)\W*$"
 
@@ -184,12 +186,39 @@ def fit_judge(spark: SparkSession, rows: int = 6000, precision: float = 0.98) ->
     return personal
 
 
-def with_private_spans(rows: DataFrame, text_col: str = "text") -> DataFrame:
-    """``rows`` with ``_base`` and ``_spans``: the strictly matched spans, and all spans, ordered by start and kind.
+def rewritten(text: Column, spans: Column, write: Callable[[Column, Column], Column]) -> Column:
+    """The text with its spans (ordered by start) replaced by ``write(span, at)``; ``at`` is where the part before it ends.
 
-    Each is a ``SPAN``.  A loose span counts only where it overlaps no strict one.
+    Spans are taken in stretches, each with its own part of the text, so a long text full of spans is
+    neither searched nor copied once per span.
     """
-    text, personal = F.coalesce(F.col(text_col), F.lit("")), fit_judge(rows.sparkSession)
+
+    def stretch(part: Column, state: Column) -> Column:
+        end = F.greatest(state["at"], F.array_max(F.transform(part, lambda span: span["end"])))
+        piece = F.substring(text, state["at"] + 1, end - state["at"])
+
+        def add(inner: Column, span: Column) -> Column:
+            gap = F.when(span["start"] > inner["at"], F.substring(inner["piece"], inner["at"] - state["at"] + 1, span["start"] - inner["at"])).otherwise("")
+            out = F.concat(inner["out"], gap, write(span, inner["at"]))
+            return F.struct(F.greatest(inner["at"], span["end"]).alias("at"), inner["piece"].alias("piece"), out.alias("out"))
+
+        begin = F.struct(state["at"].alias("at"), piece.alias("piece"), F.lit("").alias("out"))
+        done = lambda inner: F.struct(inner["at"].alias("at"), F.concat(state["out"], F.array(inner["out"])).alias("out"))
+        return F.aggregate(part, begin, add, done)
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(spans), F.lit(1)), F.lit(STRETCH))
+    begin = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
+    rest = lambda state: F.concat(F.array_join(state["out"], ""), F.substr(text, state["at"] + 1))
+    changed = F.aggregate(starts, begin, lambda state, i: stretch(F.slice(spans, i, STRETCH), state), rest)
+    return F.when(F.size(spans) > 0, changed).otherwise(text)
+
+
+def with_private_spans(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``base`` and ``spans``: the strictly matched spans of ``text``, and all spans, ordered by start and kind.
+
+    Each is a ``SPAN``.  Loose spans are searched for where no strict one is.
+    """
+    text, personal = F.coalesce("text", F.lit("")), fit_judge(texts.sparkSession)
     none = F.expr(f"cast(array() as array<{SPAN}>)")
     needs = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": "\\+[0-9]"}
 
@@ -197,12 +226,13 @@ def with_private_spans(rows: DataFrame, text_col: str = "text") -> DataFrame:
         passed = F.filter(spans_of(text, kind, STRICT[kind]), lambda s: CHECKS[kind](s["value"]))
         return F.when(text.rlike(needs[kind]), passed).otherwise(none)
 
-    rows = rows.withColumn("_base", F.array_sort(F.concat(*map(strict, STRICT))))
-    free = lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    rows = rows.withColumn("_loose", F.when(text.rlike("[0-9@]|[(\\[]at[)\\]]"), F.filter(_loose_spans(text), free)).otherwise(none))
-    rows = rows.withColumn("_measured", F.transform("_loose", lambda s: F.struct(s.alias("span"), _measures(s).alias("measures"))))
-    chosen = F.transform(F.filter("_measured", lambda m: personal(m["measures"])), lambda m: m["span"])
-    return rows.withColumn("_spans", F.array_sort(F.concat("_base", chosen))).drop("_loose", "_measured")
+    rows = texts.withColumn("base", F.array_sort(F.concat(*map(strict, STRICT))))
+    blank = lambda span, at: F.repeat(F.lit(BLANK), F.greatest(span["end"] - F.greatest(span["start"], at), F.lit(0)))
+    rows = rows.withColumn("blanked", rewritten(text, F.col("base"), blank))
+    rows = rows.withColumn("loose", F.when(F.col("blanked").rlike("[0-9@]|[(\\[]at[)\\]]"), _loose_spans(F.col("blanked"))).otherwise(none))
+    rows = rows.withColumn("measured", F.transform("loose", lambda s: F.struct(s.alias("span"), _measures(s).alias("measures"))))
+    chosen = F.transform(F.filter("measured", lambda m: personal(m["measures"])), lambda m: m["span"])
+    return rows.withColumn("spans", F.array_sort(F.concat("base", chosen))).drop("blanked", "loose", "measured")
 
 
 def _written(spans: str) -> Column:
@@ -217,21 +247,16 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ids are carried along; other columns are ignored.
     """
     rows = with_private_spans(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    kinds = F.col("_base.kind")
+    kinds = F.col("base.kind")
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(STRICT)]
-    return rows.select(F.col("id").alias(id_col), *counts, F.sha2(_written("_base"), 256).alias("base_sha256"), _written("_spans").alias("spans"))
+    return rows.select(F.col("id").alias(id_col), *counts, F.sha2(_written("base"), 256).alias("base_sha256"), _written("spans").alias("spans"))
 
 
 def redact_private_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in brackets; a null text stays null."""
-    rows, text = with_private_spans(docs, text_col), F.col(text_col)
+    # A row travels as one value, so no column of it can clash with those made here.
+    rows = with_private_spans(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
     names = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
-
-    def replace(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        added = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.get(names, span["kind"]))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), added.alias("out"))
-
-    rest = lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1))
-    redacted = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace, rest)
-    return rows.withColumn(text_col, F.when(F.size("_spans") > 0, redacted).otherwise(text)).drop("_base", "_spans")
+    label = lambda span, at: F.when(span["start"] >= at, F.get(names, span["kind"])).otherwise("")
+    redacted = rewritten(F.col("text"), F.col("spans"), label)
+    return rows.select(*[redacted.alias(name) if name == text_col else F.col("row")[name].alias(name) for name in docs.columns])

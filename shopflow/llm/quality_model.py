@@ -24,17 +24,17 @@ from shopflow.llm.common import stored
 from shopflow.llm.trees import Step, condition, paths, root_nodes
 
 STATISTICS = [
-    "log_words", "word_bytes", "capitals", "digits", "symbols", "marks", "beyond_ascii", "bars", "lines_per_word", "distinct_words", "word_runs", "distinct_lines", "loud_words",
+    "log_words", "word_bytes", "capitals", "digits", "symbols", "marks", "beyond_ascii", "lines_per_word", "distinct_words", "word_runs", "distinct_lines", "loud_words",
 ]
-_KINDS = np.zeros((256, 6))
-for _i, _bytes in enumerate([range(65, 91), range(48, 58), b"#*$%&|<>=@^~_{}[]\\/", b"!?;:.,", range(128, 256), b"|"]):
+_KINDS = np.zeros((256, 5))
+for _i, _bytes in enumerate([range(65, 91), range(48, 58), b"#*$%&|<>=@^~_{}[]\\/", b"!?;:.,", range(128, 256)]):
     _KINDS[list(_bytes), _i] = 1
 
 
 def text_statistics(text: str) -> list[float]:
     """The values of ``STATISTICS`` for a whole text; all zero without words.
 
-    Capitals, digits, symbols, marks, bytes beyond ASCII and bars (``|``) are shares of all bytes in words;
+    Capitals, digits, symbols, marks and bytes beyond ASCII are shares of all bytes in words;
     distinct words and lines are shares of all, word runs the share of words equal to the one before.
     """
     raw = text.encode("utf-8", "surrogatepass")
@@ -51,18 +51,18 @@ def text_statistics(text: str) -> list[float]:
     ]
 
 
-def _appender(text_col: str):
+def _appender(text_col: str, out: str):
     def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_statistics(text.as_py() or "") for text in batch.column(text_col)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.float64()))], [*batch.schema.names, "_statistics"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.float64()))], [*batch.schema.names, out])
 
     return append
 
 
-def with_statistics(rows: DataFrame, text_col: str = "text") -> DataFrame:
-    """``rows`` with the array column ``_statistics`` of each text; a null text counts as empty."""
-    return rows.mapInArrow(_appender(text_col), StructType([*rows.schema.fields, StructField("_statistics", ArrayType(DoubleType()))]))
+def with_statistics(rows: DataFrame, text_col: str = "text", out: str = "_statistics") -> DataFrame:
+    """``rows`` with the array column ``out`` of each text's statistics; a null text counts as empty."""
+    return rows.mapInArrow(_appender(text_col, out), StructType([*rows.schema.fields, StructField(out, ArrayType(DoubleType()))]))
 
 
 @dataclass
@@ -72,9 +72,9 @@ class QualityModel:
     rules: list[tuple[tuple[Step, ...], float]]
     intercept: float
 
-    def score(self) -> Column:
-        """The probability that a text is good, from its column ``_statistics``."""
-        features = [F.col("_statistics")[i] for i in range(len(STATISTICS))]
+    def score(self, statistics: str = "_statistics") -> Column:
+        """The probability that a text is good, from the column of its statistics."""
+        features = [F.col(statistics)[i] for i in range(len(STATISTICS))]
         total = F.lit(self.intercept)
         for steps, weight in self.rules:
             total = total + F.when(condition(steps, features), weight).otherwise(0.0)
@@ -104,7 +104,9 @@ def fit_quality(
     features = [F.col("_statistics")[i] for i in range(len(STATISTICS))]
     held = F.array(*[condition(rule, features).cast("double") for rule in rules])
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60)
-    fitted = lasso.fit(data.select("label", array_to_vector(held).alias("features")).cache())
+    by_rule = data.select("label", array_to_vector(held).alias("features")).cache()
+    fitted = lasso.fit(by_rule)
+    by_rule.unpersist()
     data.unpersist()
     weighted = [(rule, float(weight)) for rule, weight in zip(rules, fitted.coefficients.toArray()) if weight]
     return QualityModel(weighted, float(fitted.intercept))
