@@ -19,6 +19,8 @@ WORD = r"[^\x20\x09-\x0D]"
 SPACES = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: How often each rule is timed, on how many copies of the sample, and the least cost that can be told from none.
+TIMINGS, SAMPLE_COPIES, LEAST_SECONDS = 3, 5, 0.001
 
 
 def text_statistics(rows: DataFrame) -> DataFrame:
@@ -78,19 +80,33 @@ def default_rules() -> dict[str, Column]:
     }
 
 
+def _seconds(sample: DataFrame, rejects: Column) -> tuple[float, int]:
+    """The least time that a rule takes over the sample, and how many texts it rejects."""
+    times = []
+    for _ in range(TIMINGS):
+        began = time.perf_counter()
+        rejected = sample.agg(F.count_if(rejects)).first()[0]
+        times.append(time.perf_counter() - began)
+    return min(times), rejected
+
+
 def ordered_rules(texts: DataFrame, rules: Mapping[str, Column], sample_rows: int = 2000) -> list[str]:
     """Rule names by rejected documents per second, most first, measured on about ``sample_rows`` rows.
 
-    Rows are drawn where they are read, so no text is moved.  Rules of the same rate keep their
-    given order.  An empty table leaves the order as it is.
+    A rule's cost is what it takes longer than a rule that looks at text and statistics but does nothing
+    with them, which is timed first and so warms up as well.  The sample stays in memory meanwhile, several times
+    over, so that the rules' own work shows.  Rows are drawn where they are read, so no text is
+    moved.  Rules of the same rate keep their given order.  An empty table leaves the order as it is.
     """
     part = min(1.0, sample_rows / max(1, texts.count()))
     sample = stored(text_statistics(texts.sample(part, seed=1)), "rule-sample")
+    sample = sample.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_COPIES)))).cache()
+    nothing, _ = _seconds(sample, F.length("text") + F.col("n_words") < 0)
     rates = {}
     for name, rejects in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rejects)).first()[0]
-        rates[name] = rejected / (time.perf_counter() - began)
+        seconds, rejected = _seconds(sample, rejects)
+        rates[name] = rejected / max(seconds - nothing, LEAST_SECONDS)
+    sample.unpersist()
     return sorted(rules, key=lambda name: -rates[name])
 
 

@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.common import keyed_side, stored
 from shopflow.llm.encoders import load_encoder, tokenizer_version
+from shopflow.operators.joins import small_enough
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 
@@ -44,13 +46,17 @@ def token_counts(
     def known() -> DataFrame:
         return spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version).select("digest", "n_tokens")
 
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    narrow = stored(rows.select("id", F.octet_length("text").cast("long").alias("n_bytes"), "digest"), "text-digests")
+    # What the cache lacks is found from the digests alone; only then are texts moved, those that it lacks.
+    missing = stored(narrow.select("digest").distinct().join(known(), "digest", "left_anti"), "missing-digests")
+    if small_enough(missing):
+        rows, missing = rows.join(F.broadcast(missing), "digest"), None
     # Copies of a text meet in a combining aggregation, so a text on a third of all rows travels once per task.
     distinct = rows.groupBy("digest").agg(F.first("text").alias("text"))
-    missing = distinct.join(known(), "digest", "left_anti")
-    missing.mapInArrow(_counter(tokenizer_file, version), CACHE_SCHEMA).write.mode("append").parquet(cache)
+    if missing is not None:
+        distinct = distinct.join(missing, "digest", "left_semi")
+    distinct.mapInArrow(_counter(tokenizer_file, version), CACHE_SCHEMA).write.mode("append").parquet(cache)
 
-    counts = known().dropDuplicates(["digest"]).repartition(int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    narrow = rows.select("id", F.octet_length("text").cast("long").alias("n_bytes"), "digest")
+    counts = keyed_side(known().dropDuplicates(["digest"]))
     return narrow.join(counts, "digest").select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shopflow.llm.common import block_pairs, keyed_side, meeting, stored
 from shopflow.llm.components import components
@@ -22,6 +23,8 @@ TREES, LEAF_ROWS = 4, 300
 #: Splits are placed by the medians of a sample of this many vectors; every vector is then routed.
 SAMPLE_ROWS = 20_000
 BLOCK_ROWS = 600
+#: Leaves with more rows are split again.
+FULL_LEAF = 1500
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -72,6 +75,47 @@ def _router(forest: list[tuple[np.ndarray, np.ndarray]], spill: float):
     return route
 
 
+def _projector(seed: int):
+    """Each vector's place along a random direction that belongs to its leaf."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                vectors, places = _unit(_matrix(batch.column("vector"))), np.empty(batch.num_rows)
+                leaves, at = np.unique(batch.column("leaf").to_numpy(), return_inverse=True)
+                for i, leaf in enumerate(leaves.tolist()):
+                    direction = np.random.default_rng([seed, leaf % 2**63]).standard_normal(vectors.shape[1])
+                    places[at == i] = vectors[at == i] @ direction / np.linalg.norm(direction)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places)], [*batch.schema.names, "place"])
+
+    return project
+
+
+def split_large_leaves(placed: DataFrame, spill: float) -> DataFrame:
+    """Splits leaves of more than ``FULL_LEAF`` rows again and again, each at the median of its own rows.
+
+    ``placed`` has a row per vector and leaf (``id``, ``copies``, ``vector``, ``label``, ``leaf``).  Leaves whose rows lie too close
+    together for a split to part them stay as they are.
+    """
+    settled, number = None, 0
+    while True:
+        full = placed.groupBy("label", "leaf").count().where(F.col("count") > FULL_LEAF)
+        if full.isEmpty():
+            return placed if settled is None else placed.unionByName(settled)
+        keys = ["label", "leaf"]
+        small, large = placed.join(keyed_side(full), keys, "left_anti"), placed.join(keyed_side(full.select(*keys)), keys)
+        large = stored(large.mapInArrow(_projector(number), StructType([*large.schema.fields, StructField("place", DoubleType())])), "large-leaves")
+        spread = large.groupBy(*keys).agg(F.percentile_approx("place", [0.3, 0.5, 0.7], 1000).alias("at"))
+        large = large.join(keyed_side(spread), keys)
+        apart = F.col("at")[2] - F.col("at")[0] > 2 * spill
+        side = lambda which: F.xxhash64("leaf", F.lit(number), F.lit(which))
+        sides = F.array_compact(F.array(F.when(F.col("place") <= F.col("at")[1] + spill, side(0)), F.when(F.col("place") > F.col("at")[1] - spill, side(1))))
+        done = small.unionByName(large.where(~apart).select(*placed.columns))
+        settled = stored(done if settled is None else done.unionByName(settled), "settled-leaves")
+        placed = stored(large.where(apart).withColumn("leaf", F.explode(sides)).select(*placed.columns), "split-leaves")
+        number += 1
+
+
 def _comparer(least: float):
     def compare(key: tuple, group: pa.Table) -> pa.Table:
         """Links found in one leaf: per vector, how many others it links with and the first it is connected to.
@@ -140,6 +184,12 @@ def _links_of_size(classes: DataFrame, size: int, least: float) -> DataFrame:
     spill = float(np.sqrt(2 * (1 - least)) / np.sqrt(size))
     kind = "id long, copies long, vector array<double>, label string"
     routed = classes.select("id", "copies", "vector", "label").mapInArrow(_router(forest, spill), f"{kind}, leaves array<long>")
-    placed = routed.withColumn("leaf", F.explode("leaves")).withColumn("group", F.struct("label", "leaf"))
+    if largest > FULL_LEAF * 2**depth / 4:  # otherwise hardly any leaf can be too full
+        placed = split_large_leaves(stored(routed.withColumn("leaf", F.explode("leaves")).drop("leaves"), "leaves"), spill)
+        reached = placed.groupBy("id").agg(F.collect_list("leaf").alias("leaves"))
+        placed = placed.join(reached, "id")
+    else:
+        placed = routed.withColumn("leaf", F.explode("leaves"))
+    placed = placed.withColumn("group", F.struct("label", "leaf"))
     met = block_pairs(placed, "group", "id", F.lit(1), BLOCK_ROWS, BLOCK_ROWS * 1000)
     return met.groupBy("label", "leaf", "low", "high").applyInArrow(_comparer(least), "id long, links long, root long")

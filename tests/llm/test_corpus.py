@@ -14,6 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_one_of_each
+from shopflow.llm.common import block_pairs
 from shopflow.llm.components import components
 from shopflow.llm.encoders import load_encoder, tokenizer_path
 from shopflow.llm.mixing import leaf_budgets, mix_documents
@@ -299,6 +300,31 @@ def test_vector_duplicates_match_brute_force(spark):
     assert got[60].component_id == 0 and not got[60].kept
 
 
+def test_full_leaves_are_split_until_they_are_small(spark, monkeypatch):
+    monkeypatch.setattr("shopflow.llm.vector_duplicates.SAMPLE_ROWS", 8)
+    monkeypatch.setattr("shopflow.llm.vector_duplicates.FULL_LEAF", 60)
+    rng = np.random.default_rng(9)
+    base = rng.standard_normal((500, 16))
+    vectors = np.concatenate([base, base[:200] + rng.standard_normal((200, 16)) * 0.1, base[:1] + rng.standard_normal((150, 16)) * 0.02])
+    leaves = []
+    monkeypatch.setattr("shopflow.llm.vector_duplicates.block_pairs", lambda placed, *args: leaves.append(placed) or block_pairs(placed, *args))
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in vector_duplicates(rows).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    exact = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert sum(got.values()) >= 0.99 * exact.sum() and all(got[i] <= n for i, n in enumerate(exact))
+    sizes = [r["count"] for r in leaves[0].groupBy("leaf").count().collect()]
+    assert sorted(sizes)[len(sizes) // 2] <= 60 and len(sizes) > 20
+
+
+def test_known_texts_are_not_moved(docs, tmp_path, capsys):
+    path, cache = tokenizer_path("byte_bpe_50k.json"), str(tmp_path / "cache")
+    first = Counter(tuple(r) for r in token_counts(docs, path, cache).collect())
+    second = token_counts(docs, path, cache)
+    second.explain()
+    assert "text#" not in capsys.readouterr().out and Counter(tuple(r) for r in second.collect()) == first
+
+
 def test_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, page_id long, url string, html string, vec_id long, embedding array<float>, label int")
     path = tokenizer_path("byte_bpe_50k.json")
