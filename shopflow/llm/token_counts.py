@@ -18,6 +18,9 @@ from shopflow.operators.joins import small_enough
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 
+#: Digests that are sent to every task at most, about 40 MB; with more unknown texts than that, all texts meet by digest.
+MOST_BROADCAST = 300_000
+
 
 def _counter(path: str, tokenizer: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +53,7 @@ def token_counts(
     narrow = stored(rows.select("id", F.octet_length("text").cast("long").alias("n_bytes"), "digest"), "text-digests")
     # What the cache lacks is found from the digests alone; only then are texts moved, those that it lacks.
     missing = stored(narrow.select("digest").distinct().join(known(), "digest", "left_anti"), "missing-digests")
-    if small_enough(missing):
+    if small_enough(missing, MOST_BROADCAST):
         rows, missing = rows.join(F.broadcast(missing), "digest"), None
     # Copies of a text meet in a combining aggregation, so a text on a third of all rows travels once per task.
     distinct = rows.groupBy("digest").agg(F.first("text").alias("text"))

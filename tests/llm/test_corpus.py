@@ -104,7 +104,9 @@ def test_encoder_equals_its_library():
     assert all(ours(t).tolist() == library.encode(t, add_special_tokens=False).ids for t in texts)
 
 
-def test_token_counts_use_the_cache(docs, tmp_path):
+@pytest.mark.parametrize("most", [0, 1000])
+def test_token_counts_use_the_cache(docs, tmp_path, monkeypatch, most):
+    monkeypatch.setattr("shopflow.llm.token_counts.MOST_BROADCAST", most)
     path, cache = tokenizer_path("byte_bpe_50k.json"), str(tmp_path / "cache")
     library = Tokenizer.from_file(path)
     expected = Counter()
