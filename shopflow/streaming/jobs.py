@@ -27,7 +27,7 @@ from shopflow.functions.dates import iso_week, parse_invoice_day
 from shopflow.functions.money import cents_to_amount, line_cents
 from shopflow.functions.weblog import seconds_to_time
 from shopflow.operators.joins import with_own_shuffle
-from shopflow.plans.weblogs import ACCESS_LOG_VISITS_SQL, VISIT_GAP_SECONDS, referrer_hits, visit_slots, visits_of
+from shopflow.plans.weblogs import ACCESS_LOG_VISITS_SQL, VISIT_GAP_SECONDS, referrer_hits, visit_slots, visits_of, with_visit_start
 from shopflow.sources.readers import read_parquet
 from shopflow.streaming.versions import Merge, read_versions, save_batch
 from shopflow.workspace import default_parallelism, fresh_dir, session_settings, table_path
@@ -238,38 +238,63 @@ WITH v AS ({ACCESS_LOG_VISITS_SQL})
 SELECT *, visit_end >= (SELECT max(visit_end) FROM v) - INTERVAL 30 MINUTE AS is_open FROM v"""
 
 
+# Half hours in one period, four weeks; the tables of live visits are kept apart by period.
+PERIOD_SLOTS = 4 * 7 * 48
+
+
 def merged_slots(slots: DataFrame) -> DataFrame:
     """Summaries of the same client, half hour and path made one."""
-    return slots.groupBy("ip", "slot", "request").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("hits").alias("hits"))
+    return slots.groupBy("ip", "slot", "request", "period").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("hits").alias("hits"))
 
 
 def newest_visits(versions: DataFrame) -> DataFrame:
-    """For each client, the visits written last."""
-    newest = versions.groupBy("ip").agg(F.max("version").alias("version"))
-    return versions.join(with_own_shuffle(newest), ["ip", "version"]).select(*versions.columns)
+    """For each client and period, the visits written last."""
+    newest = versions.groupBy("ip", "period").agg(F.max("version").alias("version"))
+    return versions.join(with_own_shuffle(newest), ["ip", "period", "version"]).select(*versions.columns)
 
 
 def update_visits(batch: DataFrame, batch_id: int, work: str) -> None:
     """Works one batch of log lines into the visits table under ``work``.
 
-    A late line may change any visit of its client, so all visits of the clients in the batch are
-    written anew, from the half-hour summaries of their lines so far.
+    A late line may change any visit of its client in the same period, so these are written anew, from
+    the half-hour summaries of their lines so far.  Visits are cut where a period ends, which leaves all
+    other periods as they are: a batch of new lines costs the same however old the log is.
     """
-    slots = visit_slots(batch)
-    save_batch(slots, batch_id, f"{work}/slots", merged_slots)
+    slots = visit_slots(batch).withColumn("period", F.floor(F.col("slot") / PERIOD_SLOTS))
+    save_batch(slots, batch_id, f"{work}/slots", merged_slots, part="period")
     spark = batch.sparkSession
-    clients = spark.read.schema(slots.schema).parquet(f"{work}/slots/changes/batch={batch_id}").select("ip").distinct()
-    kept = read_versions(spark, f"{work}/slots", slots.schema, batch_id).join(clients, "ip", "left_semi")
-    save_batch(visits_of(kept).withColumn("version", F.lit(batch_id).cast("bigint")), batch_id, f"{work}/visits", newest_visits)
+    changed = spark.read.schema(slots.schema).parquet(f"{work}/slots/changes/batch={batch_id}").select("ip", "period").distinct()
+    periods = [row[0] for row in changed.select("period").distinct().collect()]
+    kept = read_versions(spark, f"{work}/slots", slots.schema, batch_id, part="period", only=periods).join(changed, ["ip", "period"], "left_semi")
+    visits = visits_of(kept, ["ip", "period"]).withColumn("version", F.lit(batch_id).cast("bigint"))
+    save_batch(visits, batch_id, f"{work}/visits", newest_visits, part="period")
+
+
+def joined_visits(pieces: DataFrame, slots: DataFrame) -> DataFrame:
+    """Whole visits from those cut at the ends of periods.
+
+    Only visits of several pieces need the half-hour summaries, to count a path once that occurs in more than one.
+    """
+    named = with_visit_start(pieces.withColumnRenamed("visit_start", "first"), ["ip"])
+    whole = named.groupBy("ip", "visit_start").agg(
+        F.max("last").alias("last"), F.sum("hits").alias("hits"), F.max("paths").alias("most_paths"), F.count(F.lit(1)).alias("pieces")
+    )
+    cut = named.join(whole.where("pieces > 1").select("ip", "visit_start"), ["ip", "visit_start"])
+    slot = lambda seconds: F.floor(F.col(seconds) / VISIT_GAP_SECONDS)
+    cut = cut.select("ip", "period", "visit_start", slot("first").alias("from"), slot("last").alias("to"))
+    paths = slots.join(cut, ["ip", "period"]).where(F.col("slot").between(F.col("from"), F.col("to"))).select("ip", "visit_start", "request").distinct()
+    paths = paths.groupBy("ip", "visit_start").agg(F.count(F.lit(1)).alias("all_paths"))
+    return whole.join(paths, ["ip", "visit_start"], "left").select("ip", "visit_start", "last", "hits", F.coalesce("all_paths", "most_paths").alias("paths"))
 
 
 def current_visits(spark: SparkSession, work: str) -> DataFrame:
     """The visits table: ``is_open`` where the latest request of all came at most thirty minutes after the visit's last."""
-    schema = StructType.fromDDL("ip string, visit_start bigint, last bigint, hits bigint, paths bigint, version bigint")
-    versions = read_versions(spark, f"{work}/visits", schema)
+    visits = StructType.fromDDL("ip string, period bigint, visit_start bigint, last bigint, hits bigint, paths bigint, version bigint")
+    slots = StructType.fromDDL("ip string, slot bigint, request string, period bigint")
+    versions = read_versions(spark, f"{work}/visits", visits, part="period")
     latest = versions.agg(F.max("last")).first()[0]
     at = lambda seconds: seconds_to_time(F.col(seconds))
-    return newest_visits(versions).select(
+    return joined_visits(newest_visits(versions), read_versions(spark, f"{work}/slots", slots, part="period")).select(
         "ip", at("visit_start").alias("visit_start"), at("last").alias("visit_end"), "hits", "paths", (F.col("last") >= F.lit(latest) - VISIT_GAP_SECONDS).alias("is_open")
     )
 

@@ -109,6 +109,30 @@ def test_late_lines_join_and_lengthen_visits(spark, tmp_path, monkeypatch):
     assert got == {("a", 10, 650, 3, 2, True), ("b", 9, 545, 2, 2, False), ("b", 11, 670, 1, 1, True)}
 
 
+def test_visits_across_periods_do_not_depend_on_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions.save_batch, "__defaults__", (2,))
+    monkeypatch.setattr(streams, "PERIOD_SLOTS", 3)
+    rng = random.Random(9)
+    line = lambda ip, minute, path: (f'{ip} - - [0{1 + minute // 1440}/Jan/2010:{minute // 60 % 24:02}:{minute % 60:02}:00 +0000] "GET /{path} HTTP/1.1" 200 5 "-" "x"',)
+    lines = [line(rng.choice("aab"), rng.randrange(2880), rng.randrange(4)) for _ in range(150)]
+    for i in range(5):
+        streams.update_visits(spark.createDataFrame(lines[i::5], "value string"), i, str(tmp_path / "w"))
+    spark.createDataFrame(lines, "value string").write.parquet(str(tmp_path / "access_log.parquet"))
+    expected = Counter(tuple(r) for r in weblogs.access_log_visits(spark, str(tmp_path)).collect())
+    assert Counter(tuple(r)[:5] for r in streams.current_visits(spark, str(tmp_path / "w")).collect()) == expected
+
+
+def test_a_snapshot_renews_only_changed_parts(spark, tmp_path):
+    merge = lambda rows: rows.groupBy("k", "month").agg(F.max("v").alias("v"))
+    folder, schema = str(tmp_path / "t"), "k int, v int, month long"
+    for i, batch in enumerate([[(1, 1, 1), (2, 1, 2)], [(2, 5, 2)], [(2, 6, 2)], [(3, 1, 2)], [], [], [(1, 3, 1)]]):
+        versions.save_batch(spark.createDataFrame(batch, schema), i, folder, merge, 2, part="month")
+    assert {p.parent.name + "/" + p.name for p in (tmp_path / "t" / "snapshots").glob("*/month=*")} == {"batch=1/month=1", "batch=1/month=2", "batch=3/month=2"}
+    read = lambda **parts: {tuple(r) for r in merge(versions.read_versions(spark, folder, spark.createDataFrame([], schema).schema, part="month", **parts)).collect()}
+    assert read() == {(1, 1, 3), (2, 2, 6), (3, 2, 1)}
+    assert read(only=[2]) == {(2, 2, 6), (3, 2, 1)}
+
+
 def test_refresh_leaves_other_weeks_untouched(spark):
     schema = "invoice_no string, quantity long, unit_price double, country string, invoice_date string"
     known = spark.createDataFrame([("1", 2, 1.5, "X", "04-01-2010 8.00"), ("2", 1, 1.0, "X", "11-01-2010 8.00")], schema)
