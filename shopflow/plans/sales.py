@@ -66,30 +66,36 @@ SELECT country, stock_code, CAST(date_trunc('month', invoiced_at) AS DATE) AS mo
 FROM l GROUP BY CUBE (country, stock_code, month)"""
 
 
-def subtotals(sales: DataFrame, sets: list[list[str]]) -> DataFrame:
-    """Invoices, quantity and cents for every set of columns; ``sales`` has them per invoice.
+def subtotals(sales: DataFrame, *fixed: str) -> DataFrame:
+    """Invoices, quantity and cents per ``fixed`` columns, for single countries and months and for all together.
 
-    An invoice stays apart in the first step of each set, so it is counted once however many rows it has.
+    ``sales`` has them per invoice.  An invoice stays apart in the first step, so it is counted once
+    however many rows it has.  Exploding, unlike grouping sets, lets Spark know that rows still lie
+    together by a fixed column, so they are not shuffled again.
     """
-    per_invoice = sales.groupingSets([[*columns, "invoice_no"] for columns in sets], "country", "stock_code", "month", "invoice_no")
-    per_invoice = per_invoice.agg(F.grouping_id().alias("kind"), F.sum("quantity").alias("quantity"), F.sum("cents").alias("cents"))
-    return per_invoice.groupBy("kind", "country", "stock_code", "month").agg(
+    country, month, every = F.col("country"), F.col("month"), F.lit(None)
+    kinds = [(country, month), (every, month), (country, every), (every, every)]
+    total = F.array(*[
+        F.struct(F.lit(kind).alias("kind"), c.cast("string").alias("country"), m.cast("date").alias("month")) for kind, (c, m) in enumerate(kinds)
+    ])
+    per_invoice = sales.select(*fixed, "invoice_no", "quantity", "cents", F.explode(total).alias("total")).groupBy(*fixed, "total", "invoice_no")
+    per_invoice = per_invoice.agg(F.sum("quantity").alias("quantity"), F.sum("cents").alias("cents"))
+    totals = per_invoice.groupBy(*fixed, "total").agg(
         F.count(F.lit(1)).alias("num_invoices"), F.sum("quantity").alias("total_quantity"), F.sum("cents").alias("cents")
     )
+    return totals.select("total.country", *fixed, "total.month", "num_invoices", "total_quantity", "cents")
 
 
 def sales_subtotals_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sales by country, product and month with all subtotals; a null stands for all values of its column.
 
+    Lines are shuffled once, by product: repeats are dropped and products totalled where they then lie.
     Subtotals over all products start from whole invoices, which are far fewer than lines.
     """
-    lines = clean_lines(load(spark, sf_dir, "invoice_lines")).withColumn("month", F.trunc("invoiced_at", "month"))
-    sales = lines.groupBy("country", "stock_code", "month", "invoice_no").agg(F.sum("quantity").alias("quantity"), F.sum("cents").alias("cents"))
-    whole = sales.groupBy("country", "month", "invoice_no").agg(F.sum("quantity").alias("quantity"), F.sum("cents").alias("cents"))
-    by_product = subtotals(sales, [["country", "stock_code", "month"], ["stock_code", "month"], ["country", "stock_code"], ["stock_code"]])
-    by_invoice = subtotals(whole.withColumn("stock_code", F.lit(None).cast("string")), [["country", "month"], ["month"], ["country"], []])
-    # Without any line there is nothing to total.
-    both = by_product.unionByName(by_invoice).where("num_invoices > 0")
+    lines = clean_lines(load(spark, sf_dir, "invoice_lines").repartition("stock_code")).withColumn("month", F.trunc("invoiced_at", "month"))
+    whole = lines.groupBy("country", "month", "invoice_no").agg(F.sum("quantity").alias("quantity"), F.sum("cents").alias("cents"))
+    every_product = subtotals(whole).withColumn("stock_code", F.lit(None).cast("string"))
+    both = subtotals(lines, "stock_code").unionByName(every_product)
     return both.select("country", "stock_code", "month", "num_invoices", "total_quantity", cents_to_amount(F.col("cents")).alias("sales_value"))
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
-from shopflow.plans import comments, invoices, sessions, survey, weblogs
+from shopflow.plans import comments, invoices, sales, sessions, survey, weblogs
 
 
 def plan_of(df) -> str:
@@ -53,3 +54,9 @@ def test_session_rollup_is_combined_map_side(spark, small):
 def test_top_invoices_never_sorts_everything(spark, small):
     plan = plan_of(invoices.top_invoices_by_value(spark, small))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_sales_subtotals_shuffle_lines_once(spark, small):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(sales.sales_subtotals_report(spark, small)))
+    by_product = [keys for keys in shuffles if "stock_code" in keys]
+    assert by_product and all(re.fullmatch(r"stock_code#\d+", keys) for keys in by_product)
