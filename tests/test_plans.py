@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from shopflow.plans import comments, invoices, sales, sessions, survey, weblogs
+from shopflow.plans import comments, invoices, people, sales, sessions, survey, weblogs
 
 
 def plan_of(df) -> str:
@@ -60,3 +60,8 @@ def test_sales_subtotals_shuffle_lines_once(spark, small):
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(sales.sales_subtotals_report(spark, small)))
     by_product = [keys for keys in shuffles if "stock_code" in keys]
     assert by_product and all(re.fullmatch(r"stock_code#\d+", keys) for keys in by_product)
+
+
+def test_likely_duplicates_shuffle_no_pairs(spark, small):
+    plan = plan_of(people.people_likely_duplicates(spark, small))
+    assert "BroadcastExchange" not in plan and "Exchange" not in plan[: plan.index("SortMergeJoin")]
